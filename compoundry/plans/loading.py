@@ -151,6 +151,8 @@ def incremental_load(spark: SparkSession, raw: DataFrame, log_dir: str, zone_dir
     keys = materialize(
         rows.select("src_file").distinct().withColumn("_key_id", F.monotonically_increasing_id()), "pending-keys"
     )
+    if keys.isEmpty():
+        return rows
     base = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
     now = datetime.now(timezone.utc)
     _log_rows(keys, base, 0, now, None, STARTED).write.mode("append").parquet(log_dir)

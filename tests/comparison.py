@@ -21,7 +21,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     """A DuckDB result as pandas, dates kept as dates."""
-    return con.execute(sql).fetch_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v, digits: int):
