@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from compoundry.schemas import MISSING_TOKENS
 
-# Unicode White_Space plus the four information separators U+001C..U+001F, the
-# characters Python's str.strip() removes. (?U) makes Java's \s follow Unicode.
-_WS = r"[\s\x{1C}-\x{1F}]"
-BLANK_PATTERN = rf"(?U)^{_WS}*$"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# Unicode White_Space plus the four information separators U+001C..U+001F: the
+# characters Python's str.strip() removes.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular expression; (?U) makes Java's \s follow Unicode.
+BLANK_PATTERN = r"(?U)^[\s\x{1C}-\x{1F}]*$"
 # A decimal number: optional sign, digits with an optional fraction or a fraction
 # alone, optional exponent. ASCII digits only.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -26,8 +30,15 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding white space (Unicode, as str.strip does)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove surrounding white space (Unicode, as str.strip does).
+
+    Most cells have none, so the trim only runs when the first or last
+    character is white space.
+    """
+    c = _col(c)
+    ws = list(WHITESPACE_CHARS)
+    edge = F.substring(c, 1, 1).isin(*ws) | F.substring(c, -1, 1).isin(*ws)
+    return F.when(edge, F.trim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def is_missing_token(c: str | Column) -> Column:
@@ -38,7 +49,7 @@ def is_missing_token(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True for null or for text made only of white space (the empty string included)."""
     c = _col(c)
-    return c.isNull() | c.rlike(BLANK_PATTERN)
+    return c.isNull() | (strip_ws(c) == F.lit(""))
 
 
 def parse_text(c: str | Column) -> Column:
@@ -61,7 +72,7 @@ def parse_number(c: str | Column) -> Column:
     """
     s = strip_ws(c)
     d = s.try_cast("double")
-    return F.when(s.rlike(NUMBER_PATTERN) & ~F.isnan(d) & (F.abs(d) < float("inf")), d)
+    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def is_missing_number(c: str | Column) -> Column:

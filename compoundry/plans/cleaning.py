@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compoundry.functions.parsing import is_blank, parse_number, parse_text
+from compoundry.functions.parsing import NUMBER_PATTERN, is_blank, parse_text, strip_ws
 from compoundry.functions.properties import (
     compliant,
     flag,
@@ -49,16 +49,27 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     """Type landed text: tokens become null, numeric text becomes double, strictly.
 
     Text columns keep any other text unchanged; other columns pass through.
+    The numeric parse runs in stages (strip, then test and cast, then pick) so
+    each expression is evaluated once per cell.
     """
+    measures = [c for c in raw.columns if c in RAW_MEASURES]
+    stripped = raw.withColumns({f"_s_{c}": strip_ws(c) for c in measures})
+    tested = stripped.withColumns(
+        {
+            **{f"_d_{c}": F.col(f"_s_{c}").try_cast("double") for c in measures},
+            **{f"_ok_{c}": F.col(f"_s_{c}").rlike(NUMBER_PATTERN) for c in measures},
+        }
+    )
     out = []
     for c in raw.columns:
         if c in RAW_TEXT_COLUMNS:
             out.append(parse_text(c).alias(c))
         elif c in RAW_MEASURES:
-            out.append(parse_number(c).alias(c))
+            d = F.col(f"_d_{c}")
+            out.append(F.when(F.col(f"_ok_{c}") & (F.abs(d) < F.lit(float("inf"))), d).alias(c))
         else:
             out.append(F.col(c))
-    return raw.select(*out)
+    return tested.select(*out)
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
