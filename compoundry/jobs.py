@@ -321,3 +321,58 @@ def merge_new_batches(spark: SparkSession, root: str) -> DataFrame:
     location = L.scratch_dir(spark, "published")
     publish(spark, Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table, db, "compounds", location)
     return L.merge_into_published(spark, Cleaning(raw).table, db, "compounds")
+
+
+# Publishing, CSV round trip, SQL over the views, analysis stage ----------------
+
+
+def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned table written as CSV with a header and read back with the cleaned schema."""
+    from compoundry.schemas import CLEANED_SCHEMA
+    from compoundry.sources.csv_files import read_csv, write_csv
+
+    path = L.scratch_dir(spark, "cleaned-csv")
+    write_csv(cleaned(spark, root), path)
+    return read_csv(spark, path, CLEANED_SCHEMA)
+
+
+def publish_compounds(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the cleaned table as ``compounds`` with its views; stops on any constraint violation."""
+    from compoundry.plans.publish import publish
+
+    db = f"compoundry_{uuid.uuid4().hex[:12]}"
+    return publish(spark, cleaned(spark, root), db, "compounds", L.scratch_dir(spark, "published"))
+
+
+DEFAULT_VIEW_SQL = "SELECT * FROM compound_summary ORDER BY avg_pic50 DESC"
+
+
+def sql_over_views(spark: SparkSession, root: str, sql: str = DEFAULT_VIEW_SQL) -> DataFrame:
+    """Caller SQL over ``compounds``, ``compound_summary`` and ``potency_ranking``; lower-cased columns."""
+    from compoundry.plans.publish import run_sql
+    from compoundry.plans.refresh import register_temp_views
+
+    register_temp_views(spark, published_rows(cleaned(spark, root)))
+    return run_sql(spark, sql)
+
+
+def analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the chart datasets, the shortlist and the short metrics; list what was written."""
+    from compoundry.plans.refresh import analysis_run as _analysis
+
+    return _analysis(spark, published_rows(cleaned(spark, root)), L.scratch_dir(spark, "analysis"))
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def potency_regression(spark: SparkSession, root: str) -> DataFrame:
+    from compoundry.plans.models import potency_regression as _fit
+
+    return _fit(cleaned(spark, root))
+
+
+def potency_class_model(spark: SparkSession, root: str) -> DataFrame:
+    from compoundry.plans.models import potency_class_model as _fit
+
+    return _fit(cleaned(spark, root))
