@@ -30,8 +30,39 @@ from compoundry.schemas import OUTLIER_MEASURES, PARSED_SCHEMA
 from compoundry.sources.tables import compound_rows, landed_objects, load_log
 
 
+# Cleaning runs already made in this process, keyed by session and input signature.
+_RUNS: dict[tuple, Cleaning] = {}
+_MAX_RUNS = 4
+
+
+def input_signature(paths: list[str]) -> tuple:
+    """(path, size, modification time) of each input file: changes whenever the input changes."""
+    from pyarrow import fs
+
+    out = []
+    for p in sorted(paths):
+        filesystem, local = fs.FileSystem.from_uri(p)
+        info = filesystem.get_file_info(local)
+        out.append((p, info.size, info.mtime_ns))
+    return tuple(out)
+
+
 def cleaning(spark: SparkSession, root: str) -> Cleaning:
-    return Cleaning(compound_rows(spark, root))
+    """The cleaning run over ``root``'s landed rows, made once per session and input.
+
+    Reports and queries over the cleaned table share one run, as they would
+    share one published table: its intermediate table is written once and its
+    statistics collected once. A change to any input file (path, size or
+    modification time) gives a new run.
+    """
+    raw = compound_rows(spark, root)
+    key = (spark.sparkContext.applicationId, input_signature(raw.inputFiles()))
+    run = _RUNS.get(key)
+    if run is None:
+        if len(_RUNS) >= _MAX_RUNS:
+            _RUNS.pop(next(iter(_RUNS)))
+        run = _RUNS[key] = Cleaning(raw)
+    return run
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,27 @@ def number_tagged(tagged: DataFrame, out_col: str = "row_number") -> DataFrame:
     return numbered.select(*cols, (F.col("_offset") + local + 1).alias(out_col))
 
 
+def partition_sizes(tagged: DataFrame) -> DataFrame:
+    """(part, size): rows in each sort partition of ``sort_and_tag`` output; one row per partition."""
+    part = F.shiftright(F.col(_SEQ), _LOW_BITS)
+    return tagged.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+
+
+def number_with_sizes(tagged: DataFrame, sizes: dict[int, int], out_col: str = "row_number") -> DataFrame:
+    """Like ``number_tagged``, with the partition sizes already collected (one entry per partition)."""
+    offsets, total = [], 0
+    for part in sorted(sizes):
+        offsets.append((part, total))
+        total += sizes[part]
+    spark = tagged.sparkSession
+    table = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    part = F.shiftright(F.col(_SEQ), _LOW_BITS)
+    local = F.col(_SEQ).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    numbered = tagged.join(F.broadcast(table), part == F.col("_part"), "inner")
+    cols = [c for c in tagged.columns if c != _SEQ]
+    return numbered.select(*cols, (F.col("_offset") + local + 1).alias(out_col))
+
+
 def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str = "row_number") -> DataFrame:
     """Number rows 1..n in the order of ``order_cols`` (which should be unique)."""
     return number_tagged(sort_and_tag(df, order_cols), out_col)

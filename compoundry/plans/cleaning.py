@@ -14,7 +14,7 @@ of that written table, collected as literals. No row reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,8 +30,9 @@ from compoundry.functions.properties import (
     solubility_class,
 )
 from compoundry.operators.dedup import keep_first
-from compoundry.operators.quantiles import long_values, quantiles_from_counts, value_counts
-from compoundry.operators.sequence import number_tagged, sort_and_tag
+from compoundry.session import materialize
+from compoundry.operators.quantiles import quantiles_from_counts
+from compoundry.operators.sequence import number_with_sizes, partition_sizes, sort_and_tag
 from compoundry.schemas import (
     CLEANED_COLUMNS,
     CSV_COLUMNS,
@@ -144,14 +145,16 @@ def iqr_fences(q1: float | None, q3: float | None, k: float = IQR_MULTIPLIER) ->
 class Cleaning:
     """One cleaning run over landed rows, with the statistics it used.
 
-    ``table`` is the cleaned DataFrame. The statistics (medians, quartiles,
-    counts) are computed on first use from the written intermediate table.
+    ``table`` is the cleaned DataFrame. The statistics are computed on first
+    use, all in one Spark job over the written intermediate table: null counts,
+    exact medians, exact quartiles of the imputed values and the row count of
+    each sort partition (for the record numbers). Each comes back as a handful
+    of rows, whatever the data size.
     """
 
     raw: DataFrame
     measures: Sequence[str] = RAW_MEASURES
     flagged: Sequence[str] = OUTLIER_MEASURES
-    _cache: dict = field(default_factory=dict)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -164,40 +167,61 @@ class Cleaning:
         return sort_and_tag(kept, ORDER_COLUMNS, "survivors")
 
     @cached_property
-    def null_counts(self) -> dict[str, int]:
-        row = self.survivors.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in self.measures],
-        ).first()
-        return {"_rows": row["_rows"], **{c: row[c] for c in self.measures}}
+    def _statistics(self) -> list:
+        surv = self.survivors
+        pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in self.measures])
+        # One row per distinct (measure, value): small, written once and read by every statistic below.
+        counts = materialize(
+            surv.select(F.inline(pairs)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("weight")),
+            "value-counts",
+        )
+        present = counts.where(F.col("value").isNotNull())
+        nulls = counts.where(F.col("value").isNull()).select("column", F.col("weight").alias("nulls"))
+        med = quantiles_from_counts(present, ["column"], [0.5], ["median"])
+        flagged_raw = [c for c in self.measures if normalized_name(c) in self.flagged]
+        # Imputed values = the present values plus one copy of the median per null.
+        fills = med.join(nulls, "column").where(F.col("median").isNotNull()).select(
+            "column", F.col("median").alias("value"), F.col("nulls").alias("weight")
+        )
+        imputed = (
+            present.unionByName(fills)
+            .where(F.col("column").isin(*flagged_raw))
+            .groupBy("column", "value")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        quart = quantiles_from_counts(imputed, ["column"], [0.25, 0.75], ["q1", "q3"])
+        sizes = partition_sizes(surv)
+        shape = "kind string, key string, n long, a double, b double"
+        rows = (
+            med.select(F.lit("median"), "column", "n", "median", F.lit(None).cast("double"))
+            .unionAll(nulls.select(F.lit("nulls"), "column", "nulls", F.lit(None).cast("double"), F.lit(None).cast("double")))
+            .unionAll(quart.select(F.lit("quartiles"), "column", "n", "q1", "q3"))
+            .unionAll(sizes.select(F.lit("part"), F.col("part").cast("string"), "size", F.lit(None).cast("double"), F.lit(None).cast("double")))
+        )
+        return rows.toDF(*[f.split()[0] for f in shape.split(", ")]).collect()
+
+    def _of(self, kind: str) -> list:
+        return [r for r in self._statistics if r["kind"] == kind]
 
     @cached_property
-    def _value_counts(self) -> DataFrame:
-        return value_counts(long_values(self.survivors, self.measures), ["column"])
+    def partition_sizes(self) -> dict[int, int]:
+        return {int(r["key"]): r["n"] for r in self._of("part")}
+
+    @cached_property
+    def null_counts(self) -> dict[str, int]:
+        got = {r["key"]: r["n"] for r in self._of("nulls")}
+        return {"_rows": sum(self.partition_sizes.values()), **{c: got.get(c, 0) for c in self.measures}}
 
     @cached_property
     def medians(self) -> dict[str, float | None]:
         """Exact median of each raw measure over the survivors (None for an all-null column)."""
-        rows = quantiles_from_counts(self._value_counts, ["column"], [0.5], ["median"]).collect()
-        got = {r["column"]: r["median"] for r in rows}
+        got = {r["key"]: r["a"] for r in self._of("median")}
         return {c: got.get(c) for c in self.measures}
 
     @cached_property
     def imputed_quartiles(self) -> dict[str, tuple[int, float | None, float | None]]:
         """(n, q1, q3) of each flagged measure after imputation."""
-        spark = self.raw.sparkSession
-        lower = {normalized_name(c): c for c in self.measures}
-        fills = [
-            (lower[c], float(self.medians[lower[c]]), int(self.null_counts[lower[c]]))
-            for c in self.flagged
-            if self.medians[lower[c]] is not None and self.null_counts[lower[c]] > 0
-        ]
-        counts = self._value_counts.where(F.col("column").isin(*[lower[c] for c in self.flagged]))
-        if fills:
-            extra = spark.createDataFrame(fills, "column string, value double, weight long")
-            counts = counts.unionByName(extra).groupBy("column", "value").agg(F.sum("weight").alias("weight"))
-        rows = quantiles_from_counts(counts, ["column"], [0.25, 0.75], ["q1", "q3"]).collect()
-        got = {normalized_name(r["column"]): (r["n"], r["q1"], r["q3"]) for r in rows}
+        got = {normalized_name(r["key"]): (r["n"], r["a"], r["b"]) for r in self._of("quartiles")}
         return {c: got.get(c, (0, None, None)) for c in self.flagged}
 
     @cached_property
@@ -210,7 +234,7 @@ class Cleaning:
         filled = fill_nulls(self.survivors, self.medians)
         named = normalize_names(filled)
         scored = add_scores(named).withColumns(outlier_flags(self.fences))
-        numbered = number_tagged(scored, "_n")
+        numbered = number_with_sizes(scored, self.partition_sizes, "_n")
         out = numbered.withColumns(
             {
                 "record_id": F.format_string(RECORD_ID_FORMAT, F.col("_n")),

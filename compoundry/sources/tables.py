@@ -10,17 +10,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = ("src_file", "src_line")) -> DataFrame:
     """Spread an input that scans into fewer partitions than there are cores.
 
     A table written as one large row group scans as one task, which would then
     parse and pre-aggregate every row alone. Only such under-split inputs are
-    redistributed (round-robin); a large, well-split input is left as it is,
-    so no extra shuffle appears at scale.
+    redistributed, hashed on the line key (unique per line, so evenly); a large,
+    well-split input is left as it is, so no extra shuffle appears at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
