@@ -31,6 +31,7 @@ from compoundry.functions.properties import (
 )
 from compoundry.operators.dedup import keep_first
 from compoundry.session import materialize
+from compoundry.sources.tables import spread
 from compoundry.operators.quantiles import quantiles_from_counts
 from compoundry.operators.sequence import number_with_sizes, partition_sizes, sort_and_tag
 from compoundry.schemas import (
@@ -158,7 +159,8 @@ class Cleaning:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_raw(self.raw)
+        # Parsing runs before the first shuffle, so an under-split input is spread first.
+        return parse_raw(spread(self.raw))
 
     @cached_property
     def survivors(self) -> DataFrame:
