@@ -66,3 +66,47 @@ def test_quarantine_reasons(spark):
     out = S.stream_quarantine(spark, src, S.StreamPaths(tempfile.mkdtemp(prefix="stream-")))
     got = sorted((r["src_line"], r["reason"]) for r in out.where(F.col("src_file").endswith("p0.csv")).collect())
     assert got == [(5, "unparseable_number"), (9, "null_name"), (11, "blank_structure")]
+
+
+def _csv(path, lines):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="") as fh:
+        fh.write("name,smiles,pIC50,logP,logS,MW,TPSA,HBA,HBD,target\r\n")
+        for line in lines:
+            fh.write(line + "\r\n")
+
+
+def test_landing_stream_restarts_without_repeats(spark):
+    src = tempfile.mkdtemp(prefix="landing-src-")
+    paths = S.StreamPaths(tempfile.mkdtemp(prefix="landing-"))
+    _csv(os.path.join(src, "raw/2026/01/01/a.csv"), ["a1,C,7,,,,,,,T", "a2,N,8,,,,,,,T"])
+    first = S.stream_landing(spark, src, paths)
+    assert first.count() == 2
+    _csv(os.path.join(src, "raw/2026/01/02/b.csv"), ["b1,C,7,,,,,,,T", '"b,2","x\ny",8,,,,,,,U', "b3,O,9,,,,,,,U"])
+    second = S.stream_landing(spark, src, paths)
+    got = sorted((r["src_file"], r["src_line"], r["name"]) for r in second.collect())
+    assert got == [
+        ("raw/2026/01/01/a.csv", 1, "a1"), ("raw/2026/01/01/a.csv", 2, "a2"),
+        ("raw/2026/01/02/b.csv", 1, "b1"), ("raw/2026/01/02/b.csv", 2, "b,2"), ("raw/2026/01/02/b.csv", 3, "b3"),
+    ]
+    # The same key written again (new content) is not landed a second time.
+    _csv(os.path.join(src, "again/raw/2026/01/01/a.csv"), ["zz,C,7,,,,,,,T"])
+    assert S.stream_landing(spark, os.path.join(src, "again"), S.StreamPaths(paths.root)).count() == 5
+
+
+def test_incremental_load_lands_each_pending_line_once(spark):
+    from compoundry.plans.loading import incremental_load
+
+    rows = _landed(spark, n_files=4, lines=10)
+    log_dir = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
+    zone = os.path.join(tempfile.mkdtemp(prefix="zone-"), "raw")
+    done = [(1, "raw/2026/01/10/p0.csv", "2026-01-10 12:00:00", "2026-01-10 12:05:00", "done")]
+    spark.createDataFrame(done, "run_id long, object_key string, started_at string, ended_at string, status string").select(
+        "run_id", "object_key", F.to_timestamp("started_at").alias("started_at"), F.to_timestamp("ended_at").alias("ended_at"), "status"
+    ).write.parquet(log_dir)
+    landed = incremental_load(spark, rows, log_dir, zone)
+    assert landed.count() == 30 and landed.where(F.col("src_file").endswith("p0.csv")).count() == 0
+    assert incremental_load(spark, rows, log_dir, zone).count() == 0  # nothing left pending
+    log = spark.read.parquet(log_dir)
+    assert log.where("status = 'done'").count() == 4 and log.where("status = 'started'").count() == 3
+    assert spark.read.parquet(zone).count() == 30
