@@ -92,3 +92,19 @@ def test_publish_checks_constraints_then_replaces(spark):
     merged = {r["name"]: r["load_timestamp"] for r in merge_into_published(spark, changed, db, "compounds").collect()}
     assert merged["a"] == merged["c"] == t0.replace(tzinfo=None)
     assert merged["b"] != t0.replace(tzinfo=None)
+
+
+def test_views_match_the_dataframe_queries(spark, data_dir):
+    from compoundry import jobs
+    from compoundry.plans import analytics as A
+    from compoundry.plans.publish import register_views, published_rows
+
+    cleaned = jobs.cleaned(spark, f"{data_dir}/sf0.001")
+    db = "compoundry_test_views"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    published_rows(cleaned).write.mode("overwrite").saveAsTable(f"{db}.compounds")
+    register_views(spark, db, "compounds")
+    table = spark.table(f"{db}.compounds")
+    assert sorted(spark.table(f"{db}.compound_summary").collect(), key=str) == sorted(A.compound_summary(table).collect(), key=str)
+    view = spark.table(f"{db}.potency_ranking").orderBy("record_id").collect()
+    assert view == A.potency_ranking(table).select(*spark.table(f"{db}.potency_ranking").columns).orderBy("record_id").collect()
