@@ -108,3 +108,23 @@ def test_views_match_the_dataframe_queries(spark, data_dir):
     assert sorted(spark.table(f"{db}.compound_summary").collect(), key=str) == sorted(A.compound_summary(table).collect(), key=str)
     view = spark.table(f"{db}.potency_ranking").orderBy("record_id").collect()
     assert view == A.potency_ranking(table).select(*spark.table(f"{db}.potency_ranking").columns).orderBy("record_id").collect()
+
+
+def test_split_files_number_lines_like_whole_files(spark):
+    root = tempfile.mkdtemp(prefix="split-")
+    path = os.path.join(root, "raw", "big.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", newline="") as fh:
+        fh.write("name,smiles,pIC50,logP,logS,MW,TPSA,HBA,HBD,target\r\n")
+        for i in range(3000):
+            fh.write(f"c{i},CC{'O' * (i % 5)},{i % 9},1,2,3,4,5,6,T{i % 3}\r\n")
+    whole = land_raw_files(spark, root, os.path.join(tempfile.mkdtemp(prefix="z1-"), "raw"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = land_raw_files(spark, root, os.path.join(tempfile.mkdtemp(prefix="z2-"), "raw"), multi_line=False)
+        assert split.rdd.getNumPartitions() >= 1
+        assert split.orderBy("src_line").collect() == whole.orderBy("src_line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["name"] for r in whole.orderBy("src_line").limit(3).collect()] == ["c0", "c1", "c2"]
