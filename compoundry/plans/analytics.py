@@ -82,20 +82,26 @@ def potency_ranks(df: DataFrame) -> DataFrame:
 
 
 def target_comparison(cleaned: DataFrame) -> DataFrame:
-    """Each validated compound against its target's mean potency, with its rank."""
+    """Each validated compound against its target's mean potency, with its rank.
+
+    The mean, the deviation from it and the rank depend only on (target, pic50),
+    so they are computed once per distinct pair (exact decimal rounding is the
+    costly part) and joined back to the rows.
+    """
     rows = validated(cleaned).select("name", "target", "pic50", "logp")
-    with_stats = join_lookup(rows, target_potency_stats(rows), ["target"])
-    with_rank = join_lookup(with_stats, potency_ranks(rows), ["target", "pic50"])
+    stats = target_potency_stats(rows)
+    pairs = join_lookup(potency_ranks(rows), stats, ["target"])
     deviation = as_decimal("pic50") * F.col("_n") - F.col("_sum")
-    out = with_rank.select(
-        "name",
+    per_pair = pairs.select(
         "target",
         "pic50",
-        "logp",
         round_ratio_half_up(F.col("_sum"), F.col("_n"), 3).alias("target_avg_potency"),
         round_ratio_half_up(deviation, F.col("_n"), 3).alias("potency_vs_target_avg"),
         "potency_rank",
     )
+    out = join_lookup(rows, per_pair, ["target", "pic50"]).select(
+        "name", "target", "pic50", "logp", "target_avg_potency", "potency_vs_target_avg", "potency_rank"
+    )
     return out.orderBy(F.asc_nulls_last("target"), "potency_rank", F.asc_nulls_last("name"))
 
 
