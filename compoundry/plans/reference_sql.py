@@ -395,3 +395,55 @@ SELECT coalesce(n_name, o_name) AS name,
   CASE WHEN NOT in_o THEN 'added' WHEN NOT in_n THEN 'removed' ELSE 'changed' END AS change,
   old_record_id, new_record_id, CAST(CASE WHEN in_o AND in_n THEN k ELSE 0 END AS INTEGER) AS n_changed_columns
 FROM j WHERE NOT in_o OR NOT in_n OR k > 0"""
+
+# Summaries with floating means: pandas-style describe, rounded half to even at 3 decimals.
+_SUMMARY = ("pic50", "logp", "logs", "mw", "tpsa")
+_STATS = (("count", "cnt"), ("mean", "mean"), ("std", "sd"), ("min", "mn"), ("25%", "q25"), ("50%", "q50"), ("75%", "q75"), ("max", "mx"))
+
+
+def _summary_sql(by_target: bool) -> str:
+    g = "target, " if by_target else ""
+    gk = "target" if by_target else "0"
+    # Group key text; a null target is its own group, apart from the empty label.
+    gcol = "coalesce(target, chr(0)) || '|' || col" if by_target else "col"
+    cols = ", ".join(
+        f"round_even(max(CASE WHEN col = '{c}' THEN val END) * 1000, 0) / 1000 + 0e0 AS {c}" for c in _SUMMARY
+    )
+    stats = " UNION ALL ".join(f"SELECT {g}col, '{s}' AS statistic, {i} AS o, {k} AS val FROM s" for i, (s, k) in enumerate(_STATS))
+    quant = _group_quantiles("long", "gcol", "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return _over_cleaned(
+        f"""SELECT {g}statistic, {cols} FROM (
+  WITH long AS (SELECT {gk} AS gk, col, v, {gcol} AS gcol FROM (
+        UNPIVOT (SELECT {g}{', '.join(_SUMMARY)} FROM cleaned) ON {', '.join(_SUMMARY)} INTO NAME col VALUE v)),
+  q AS {quant},
+  s AS (SELECT {'any_value(l.gk) AS target, ' if by_target else ''}l.col, count(l.v)::DOUBLE AS cnt,
+          avg(CAST(l.v AS DECIMAL(24,6)))::DOUBLE AS mean,
+          stddev_samp(l.v) AS sd, min(l.v) AS mn, max(l.v) AS mx, any_value(q.q25) AS q25, any_value(q.q50) AS q50,
+          any_value(q.q75) AS q75
+        FROM long l JOIN q ON q.gcol = l.gcol GROUP BY l.gcol, l.col)
+  {stats}) GROUP BY {g}statistic, o"""
+    )
+
+
+NUMERIC_SUMMARY_SQL = _summary_sql(False)
+NUMERIC_SUMMARY_BY_TARGET_SQL = _summary_sql(True)
+PROPERTY_CORRELATIONS_SQL = _over_cleaned(
+    " UNION ALL ".join(
+        f"""SELECT '{a}' AS property_a, '{b}' AS property_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+  CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0
+        AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 THEN greatest(-1.0, least(1.0, corr({a}, {b}))) END AS pearson_r FROM cleaned"""
+        for i, a in enumerate(_SUMMARY)
+        for b in _SUMMARY[i + 1:]
+    )
+)
+LIGAND_EFFICIENCY_BY_TARGET_SQL = _over_cleaned(
+    f"""SELECT t.target, count(c.ligand_efficiency) AS n, avg(c.ligand_efficiency) AS mean_le, any_value(q.median_le) AS median_le,
+  arg_max(c.name, (c.ligand_efficiency, -CAST(substr(c.record_id, 5) AS BIGINT))) FILTER (WHERE c.ligand_efficiency IS NOT NULL) AS best_name,
+  max(c.ligand_efficiency) AS best_le
+FROM (SELECT DISTINCT target FROM cleaned) t
+JOIN cleaned c ON c.target IS NOT DISTINCT FROM t.target
+LEFT JOIN {_group_quantiles('cleaned', 'target', 'ligand_efficiency', {'median_le': 0.5})} q ON q.target IS NOT DISTINCT FROM t.target
+GROUP BY t.target"""
+)
+CHART_TARGET_POTENCY_SQL = f"""SELECT target, avg_pic50, CASE WHEN avg_pic50 IS NOT NULL THEN printf('%.2f', avg_pic50) END AS label
+FROM ({COMPOUND_SUMMARY_SQL})"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.functions.rounding import round_half_even, round_ratio_half_up
+from compoundry.functions.rounding import decimal_sum, round_half_even, round_ratio_half_up
 from compoundry.operators.grouping import join_lookup
 from compoundry.operators.quantiles import exact_quantiles, long_values, quantiles_from_counts, value_counts
 from compoundry.plans.analytics import any_outlier
@@ -104,7 +104,9 @@ def describe_long(df: DataFrame, columns: Sequence[str], group_cols: Sequence[st
     long = long_values(df, columns, group_cols)
     stats = long.groupBy(*keys).agg(
         F.count("value").cast("double").alias("count"),
-        F.avg("value").alias("mean"),
+        # The mean of the exact decimal values, so a tie such as 470.4775 does not depend
+        # on the order floating-point sums were added in.
+        (decimal_sum("value") / F.count("value")).cast("double").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),

@@ -56,6 +56,16 @@ PAIRS = {
     "files_pending_load": S.FILES_PENDING_LOAD_SQL,
     "publish_diff": S.CLEANED_TABLE_DIFF_SQL,
     "incremental_load": S.PENDING_FILE_ROWS_SQL,
+    "numeric_summary": S.NUMERIC_SUMMARY_SQL,
+    "numeric_summary_by_target": S.NUMERIC_SUMMARY_BY_TARGET_SQL,
+    "chart_target_potency": S.CHART_TARGET_POTENCY_SQL,
+}
+
+# Unrounded floating results: the engines add in different orders, so these
+# agree to about 15 significant digits, not bit for bit.
+CLOSE_PAIRS = {
+    "property_correlations": S.PROPERTY_CORRELATIONS_SQL,
+    "ligand_efficiency_by_target": S.LIGAND_EFFICIENCY_BY_TARGET_SQL,
 }
 
 ODD_CASES = [
@@ -79,3 +89,12 @@ def test_matches_reference_sql_odd_rows(spark, data_dir, name):
     got = getattr(jobs, name)(spark, root).toPandas()
     exp = run_sql(duck(root), PAIRS[name])
     assert diff(got, exp) is None, diff(got, exp)
+
+
+@pytest.mark.parametrize("name", sorted(CLOSE_PAIRS))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_close_to_reference_sql(spark, data_dir, name, scale):
+    root = f"{data_dir}/{scale}"
+    got = getattr(jobs, name)(spark, root).toPandas()
+    exp = run_sql(duck(root), CLOSE_PAIRS[name])
+    assert diff(got, exp, digits=9) is None, diff(got, exp, digits=9)
