@@ -407,3 +407,13 @@ def potency_class_model(spark: SparkSession, root: str) -> DataFrame:
     from compoundry.plans.models import potency_class_model as _fit
 
     return _fit(cleaned(spark, root))
+
+
+def publish_valid_compounds(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the cleaned rows that keep the table rules, quarantining the rest with the rules they break."""
+    from compoundry.plans.publish import publish_valid
+
+    db = f"compoundry_{uuid.uuid4().hex[:12]}"
+    return publish_valid(
+        spark, cleaned(spark, root), L.scratch_dir(spark, "publish-quarantine"), db, "compounds", L.scratch_dir(spark, "published")
+    )

@@ -128,3 +128,18 @@ def test_split_files_number_lines_like_whole_files(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r["name"] for r in whole.orderBy("src_line").limit(3).collect()] == ["c0", "c1", "c2"]
+
+
+def test_publish_valid_splits_rows_by_the_table_rules(spark, data_dir):
+    from compoundry import jobs
+    from compoundry.plans.publish import broken_rules, constraint_violations, publish_valid
+
+    cleaned = jobs.cleaned(spark, f"{data_dir}/sf0.001")
+    quarantine = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "q")
+    loc = os.path.join(tempfile.mkdtemp(prefix="pub-"), "compounds")
+    table = publish_valid(spark, cleaned, quarantine, "compoundry_test_valid", "compounds", loc)
+    held = spark.read.parquet(quarantine)
+    assert table.count() + held.count() == cleaned.count()
+    assert held.count() > 0 and held.where(F.size("broken_rules") == 0).count() == 0
+    assert all(r["n_violations"] == 0 for r in constraint_violations(table).collect())
+    assert broken_rules(cleaned).where(F.array_contains("broken_rules", "not_null(name)")).count() == 1
