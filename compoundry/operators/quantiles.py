@@ -103,7 +103,8 @@ def quantiles_from_counts(
     wider than that are ranked across range partitions instead of in one task.
     """
     wide = False
-    if max_group_values is not None:
+    # No group can be wider than the whole table of distinct values, which is cheap to count.
+    if max_group_values is not None and counts.count() > max_group_values:
         widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).agg(F.max("_k")).first()[0]
         wide = (widest or 0) > max_group_values
     ranked = (_ranked_across_ranges if wide else _ranked_in_groups)(counts, keys, value, weight)
