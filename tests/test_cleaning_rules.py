@@ -6,6 +6,7 @@ from pyspark.sql import Row
 from compoundry.plans import analytics as A
 from compoundry.plans.cleaning import Cleaning, normalize_names
 from compoundry.plans.publish import constraint_violations
+from compoundry.schemas import CLEANED_COLUMNS
 
 COLS = ["src_file", "src_line", "name", "smiles", "pIC50", "logP", "logS", "MW", "TPSA", "HBA", "HBD", "target"]
 
@@ -113,3 +114,22 @@ def test_normalize_names_rejects_collisions(spark):
     with pytest.raises(ValueError):
         normalize_names(df)
     assert normalize_names(spark.createDataFrame([Row(**{"Mw Da": 1})])).columns == ["mw_da"]
+
+
+def test_empty_input_gives_empty_tables_and_zero_reports(spark):
+    from compoundry.plans import reports as R
+
+    raw = spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'src_line' else 'string'}" for c in COLS))
+    run = Cleaning(raw)
+    table = run.table
+    assert table.count() == 0 and table.columns == list(CLEANED_COLUMNS)
+    metrics = {r["metric"]: r["value"] for r in A.quality_metrics(table).collect()}
+    assert metrics["Total Compounds"] == "0" and metrics["Unique Targets"] == "0"
+    assert metrics["Lipinski Compliant"] is None and metrics["Outliers Flagged"] is None
+    totals = {r["metric"]: r["value"] for r in R.quality_totals(table).collect()}
+    assert totals == {"total_records": 0, "total_features": 21, "missing_values": 0, "lipinski_compliant": 0, "outliers_flagged": 0}
+    assert {r["n"] for r in R.class_distributions(table).collect()} == {0}
+    summary = {r["statistic"]: r for r in R.numeric_summary(table).collect()}
+    assert summary["count"]["pic50"] == 0.0 and summary["mean"]["pic50"] is None
+    audit = {(r["step"], r["column"], r["metric"]): r["value"] for r in R.cleaning_audit(spark, run).collect()}
+    assert audit[("input", "*", "rows")] == 0 and audit[("impute", "pic50", "median")] is None
