@@ -350,7 +350,10 @@ def merge_new_batches(spark: SparkSession, root: str) -> DataFrame:
     raw = compound_rows(spark, root)
     db = f"compoundry_merge_{uuid.uuid4().hex[:12]}"
     location = L.scratch_dir(spark, "published")
-    publish(spark, Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table, db, "compounds", location)
+    publish(
+        spark, Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table, db, "compounds", location,
+        database_location=L.scratch_dir(spark, "warehouse"),
+    )
     return L.merge_into_published(spark, Cleaning(raw).table, db, "compounds")
 
 
@@ -372,7 +375,10 @@ def publish_compounds(spark: SparkSession, root: str) -> DataFrame:
     from compoundry.plans.publish import publish
 
     db = f"compoundry_{uuid.uuid4().hex[:12]}"
-    return publish(spark, cleaned(spark, root), db, "compounds", L.scratch_dir(spark, "published"))
+    return publish(
+        spark, cleaned(spark, root), db, "compounds", L.scratch_dir(spark, "published"),
+        database_location=L.scratch_dir(spark, "warehouse"),
+    )
 
 
 DEFAULT_VIEW_SQL = "SELECT * FROM compound_summary ORDER BY avg_pic50 DESC"
@@ -415,5 +421,6 @@ def publish_valid_compounds(spark: SparkSession, root: str) -> DataFrame:
 
     db = f"compoundry_{uuid.uuid4().hex[:12]}"
     return publish_valid(
-        spark, cleaned(spark, root), L.scratch_dir(spark, "publish-quarantine"), db, "compounds", L.scratch_dir(spark, "published")
+        spark, cleaned(spark, root), L.scratch_dir(spark, "publish-quarantine"), db, "compounds",
+        L.scratch_dir(spark, "published"), database_location=L.scratch_dir(spark, "warehouse"),
     )

@@ -86,7 +86,7 @@ def refresh(
     """
     land_raw_files(spark, input_root, zones.raw)
     cleaned = clean_stage(spark, spark.read.parquet(zones.raw), zones)
-    table = publish(spark, cleaned, database, "compounds", location)
+    table = publish(spark, cleaned, database, "compounds", location, database_location=f"{zones.root}/warehouse")
     checks = load_check(spark, database)
     n = checks["load_count"].first()["n_rows"]
     expected = cleaned.count()
