@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a per-key lookup table onto rows, null-safe on ``keys``.
 

@@ -74,11 +74,6 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     return tested.select(*out)
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (src_file, src_line); repeated deliveries are verbatim copies."""
-    return keep_first(raw, list(ORDER_COLUMNS), [])
-
-
 def dedup_keep_first(parsed: DataFrame, key: str = "name") -> DataFrame:
     """The first row of each name in file order; all null names form one key."""
     return keep_first(parsed, [key], list(ORDER_COLUMNS))
