@@ -424,3 +424,8 @@ def publish_valid_compounds(spark: SparkSession, root: str) -> DataFrame:
         spark, cleaned(spark, root), L.scratch_dir(spark, "publish-quarantine"), db, "compounds",
         L.scratch_dir(spark, "published"), database_location=L.scratch_dir(spark, "warehouse"),
     )
+
+
+def lab_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per lab: files, lines, repeated deliveries, blank structures, missing potencies, unreadable cells, late files."""
+    return Q.lab_quality(compound_rows(spark, root))

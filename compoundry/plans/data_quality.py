@@ -217,3 +217,59 @@ def late_files(raw: DataFrame, min_days: int = 3) -> DataFrame:
     return out.select("src_file", "batch_date", "landed_at", "days_late", "n_rows").orderBy(
         F.desc("days_late"), "src_file"
     )
+
+
+LAB_PATTERN = r"/(lab-[^/]+)/"
+
+
+def lab_quality(raw: DataFrame, late_days: int = 3) -> DataFrame:
+    """Per lab (the lab-NN folder of the file key): files, lines and their defects.
+
+    Columns: lab; n_files; n_rows (distinct lines); n_repeated (deliveries beyond
+    the first copy of a line); n_blank_smiles; n_missing_pic50; n_unparseable_cells
+    (numeric cells that are neither a number nor a missing token); n_late_files
+    (landed ``late_days`` or more after their batch date). Keys without a lab
+    folder are grouped under a null lab. Aggregated per line, then per file,
+    then per lab, each level reduced on the map side.
+    """
+    unparseable = sum(
+        (is_unparseable_number(F.col(c)).cast("int") for c in RAW_MEASURES[1:]),
+        is_unparseable_number(F.col(RAW_MEASURES[0])).cast("int"),
+    )
+    smiles = F.col("smiles")
+    per_line = raw.groupBy(*_ORDER).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min("landed_at").alias("landed_at"),
+        F.first(smiles.isNull() | is_missing_token(smiles) | smiles.rlike(BLANK_PATTERN)).alias("_blank"),
+        F.first(parse_number("pIC50").isNull()).alias("_no_pic50"),
+        F.first(unparseable).alias("_bad_cells"),
+    )
+    days = F.floor((F.unix_seconds("landed_at") - F.unix_date("_batch").cast("long") * 86400) / 86400)
+    per_file = (
+        per_line.groupBy("src_file")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            (F.sum("_copies") - F.count(F.lit(1))).alias("_repeated"),
+            F.count_if("_blank").alias("_blank"),
+            F.count_if("_no_pic50").alias("_no_pic50"),
+            F.sum("_bad_cells").alias("_bad_cells"),
+            F.min("landed_at").alias("landed_at"),
+        )
+        .withColumn("_batch", batch_date("src_file"))
+        .withColumn("_late", F.coalesce(days >= late_days, F.lit(False)))
+        .withColumn("lab", F.regexp_extract("src_file", LAB_PATTERN, 1))
+        .withColumn("lab", F.when(F.col("lab") != "", F.col("lab")))
+    )
+    return (
+        per_file.groupBy("lab")
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("_rows").cast("long").alias("n_rows"),
+            F.sum("_repeated").cast("long").alias("n_repeated"),
+            F.sum("_blank").cast("long").alias("n_blank_smiles"),
+            F.sum("_no_pic50").cast("long").alias("n_missing_pic50"),
+            F.sum("_bad_cells").cast("long").alias("n_unparseable_cells"),
+            F.count_if("_late").alias("n_late_files"),
+        )
+        .orderBy(F.asc_nulls_last("lab"))
+    )

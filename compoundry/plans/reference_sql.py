@@ -447,3 +447,22 @@ GROUP BY t.target"""
 )
 CHART_TARGET_POTENCY_SQL = f"""SELECT target, avg_pic50, CASE WHEN avg_pic50 IS NOT NULL THEN printf('%.2f', avg_pic50) END AS label
 FROM ({COMPOUND_SUMMARY_SQL})"""
+
+LAB_QUALITY_SQL = f"""WITH lines AS (
+  SELECT src_file, src_line, count(*) AS copies, min(landed_at) AS landed_at,
+    bool_or(smiles IS NULL OR smiles IN ({_TOKENS}) OR regexp_full_match(smiles, '{_WS}*')) AS blank,
+    bool_or(({_num('pIC50')}) IS NULL) AS no_pic50,
+    max({' + '.join(f'CAST({_unparseable(m)} AS INTEGER)' for m in MEASURES)}) AS bad_cells
+  FROM compound_rows GROUP BY 1, 2),
+files AS (
+  SELECT src_file, count(*) AS n_rows, sum(copies) - count(*) AS repeated, count(*) FILTER (WHERE blank) AS blank,
+    count(*) FILTER (WHERE no_pic50) AS no_pic50, sum(bad_cells) AS bad_cells, min(landed_at) AS landed_at,
+    TRY_CAST(regexp_extract(src_file, '^raw/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/', 1) || '-' ||
+             regexp_extract(src_file, '^raw/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/', 2) || '-' ||
+             regexp_extract(src_file, '^raw/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/', 3) AS DATE) AS batch_date,
+    nullif(regexp_extract(src_file, '/(lab-[^/]+)/', 1), '') AS lab
+  FROM lines GROUP BY src_file)
+SELECT lab, count(*) AS n_files, sum(n_rows)::BIGINT AS n_rows, sum(repeated)::BIGINT AS n_repeated,
+  sum(blank)::BIGINT AS n_blank_smiles, sum(no_pic50)::BIGINT AS n_missing_pic50, sum(bad_cells)::BIGINT AS n_unparseable_cells,
+  count(*) FILTER (WHERE floor((epoch(landed_at) - epoch(CAST(batch_date AS TIMESTAMP))) / 86400) >= 3) AS n_late_files
+FROM files GROUP BY lab"""

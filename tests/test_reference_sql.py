@@ -59,6 +59,7 @@ PAIRS = {
     "numeric_summary": S.NUMERIC_SUMMARY_SQL,
     "numeric_summary_by_target": S.NUMERIC_SUMMARY_BY_TARGET_SQL,
     "chart_target_potency": S.CHART_TARGET_POTENCY_SQL,
+    "lab_quality": S.LAB_QUALITY_SQL,
 }
 
 # Unrounded floating results: the engines add in different orders, so these
@@ -71,7 +72,7 @@ CLOSE_PAIRS = {
 ODD_CASES = [
     "clean_compounds", "quarantine_bad_rows", "conflicting_duplicates", "lost_compounds", "missing_cells_by_column",
     "file_row_counts", "repeated_deliveries", "file_load_status", "files_pending_load", "landing_reconciliation",
-    "target_comparison", "compound_summary", "numeric_summary_probe",
+    "target_comparison", "compound_summary", "lab_quality",
 ]
 
 
