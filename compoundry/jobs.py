@@ -151,7 +151,8 @@ def numeric_summary_by_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlier_fences(spark: SparkSession, root: str) -> DataFrame:
-    return R.outlier_fences(cleaned(spark, root))
+    run = cleaning(spark, root)
+    return R.outlier_fences(run.table, quartiles=run.imputed_quartiles)
 
 
 def target_quartiles(spark: SparkSession, root: str) -> DataFrame:

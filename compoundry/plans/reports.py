@@ -153,9 +153,23 @@ def numeric_summary_by_target(cleaned: DataFrame, columns: Sequence[str] = SUMMA
     return wide.orderBy(F.asc_nulls_last("target"), "_o").drop("_o")
 
 
-def outlier_fences(cleaned: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES, k: float = IQR_MULTIPLIER) -> DataFrame:
-    """Quartiles, IQR fences and counts strictly below and above, per flagged measure."""
-    q = exact_quantiles(cleaned, columns, [0.25, 0.75], ["q1", "q3"])
+def outlier_fences(
+    cleaned: DataFrame,
+    columns: Sequence[str] = OUTLIER_MEASURES,
+    k: float = IQR_MULTIPLIER,
+    quartiles: dict[str, tuple[int, float | None, float | None]] | None = None,
+) -> DataFrame:
+    """Quartiles, IQR fences and counts strictly below and above, per flagged measure.
+
+    ``quartiles`` ((n, q1, q3) per column) may come from the cleaning run that
+    made the table, whose imputed values are the table's values; otherwise they
+    are computed exactly here.
+    """
+    if quartiles is None:
+        q = exact_quantiles(cleaned, columns, [0.25, 0.75], ["q1", "q3"])
+    else:
+        rows = [(c, *quartiles[c]) for c in columns if quartiles[c][0]]
+        q = cleaned.sparkSession.createDataFrame(rows, "column string, n long, q1 double, q3 double")
     fences = q.select(
         "column", "n", "q1", "q3",
         (F.col("q3") - F.col("q1")).alias("iqr"),

@@ -133,3 +133,14 @@ def test_empty_input_gives_empty_tables_and_zero_reports(spark):
     assert summary["count"]["pic50"] == 0.0 and summary["mean"]["pic50"] is None
     audit = {(r["step"], r["column"], r["metric"]): r["value"] for r in R.cleaning_audit(spark, run).collect()}
     assert audit[("input", "*", "rows")] == 0 and audit[("impute", "pic50", "median")] is None
+
+
+def test_fences_from_the_run_equal_fences_computed_from_the_table(spark):
+    from compoundry.plans import reports as R
+
+    raw = spark.createDataFrame(EDGE, ", ".join(f"{c} {'bigint' if c == 'src_line' else 'string'}" for c in COLS))
+    run = Cleaning(raw)
+    computed = R.outlier_fences(run.table).collect()
+    reused = R.outlier_fences(run.table, quartiles=run.imputed_quartiles).collect()
+    assert computed == reused
+    assert {r["column"]: (r["q1"], r["q3"]) for r in computed}["pic50"] == (8.0, 8.0)
