@@ -144,3 +144,13 @@ def test_fences_from_the_run_equal_fences_computed_from_the_table(spark):
     reused = R.outlier_fences(run.table, quartiles=run.imputed_quartiles).collect()
     assert computed == reused
     assert {r["column"]: (r["q1"], r["q3"]) for r in computed}["pic50"] == (8.0, 8.0)
+
+
+def test_cleaned_table_does_not_depend_on_partitioning(spark, data_dir):
+    from compoundry.sources.tables import compound_rows
+
+    raw = compound_rows(spark, f"{data_dir}/odd")
+    one = Cleaning(raw.repartition(1)).table.orderBy("record_id").collect()
+    many = Cleaning(raw.repartition(13, "name")).table.orderBy("record_id").collect()
+    shuffled = Cleaning(raw.orderBy("smiles")).table.orderBy("record_id").collect()
+    assert one == many == shuffled
