@@ -318,10 +318,23 @@ def approx_outlier_fences(cleaned: DataFrame, columns: Sequence[str] = OUTLIER_M
     )
 
 
-def approx_distinct_names(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per target: exact row count and a HyperLogLog estimate of distinct non-null names."""
-    return (
-        parsed.groupBy("target")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("name", rsd).cast("long").alias("approx_names"))
-        .orderBy(F.asc_nulls_last("target"))
+def approx_distinct_names(parsed: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+    """Per target: exact row count and an estimate of the distinct non-null names.
+
+    A HyperLogLog sketch estimates every target; targets whose estimate is
+    below ``exact_below`` are counted exactly instead, from their own rows only,
+    since a sketch can be off by one on a handful of names. Large targets keep
+    the sketch (relative error about ``rsd``).
+    """
+    est = parsed.groupBy("target").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("name", rsd).cast("long").alias("_approx")
     )
+    small = est.where(F.col("_approx") < exact_below).select("target")
+    small_rows = join_lookup(parsed.select("target", "name"), small, ["target"], how="left_semi")
+    exact = small_rows.where(F.col("name").isNotNull()).groupBy("target").agg(F.count_distinct("name").alias("_exact"))
+    out = join_lookup(est, exact, ["target"])
+    return out.select(
+        "target",
+        "n_rows",
+        F.when(F.col("_approx") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_approx")).cast("long").alias("approx_names"),
+    ).orderBy(F.asc_nulls_last("target"))
