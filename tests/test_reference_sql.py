@@ -99,3 +99,35 @@ def test_close_to_reference_sql(spark, data_dir, name, scale):
     got = getattr(jobs, name)(spark, root).toPandas()
     exp = run_sql(duck(root), CLOSE_PAIRS[name])
     assert diff(got, exp, digits=9) is None, diff(got, exp, digits=9)
+
+
+def test_cleaning_audit_adds_up_and_matches_counts(spark, data_dir):
+    root = f"{data_dir}/odd"
+    audit = {(r["step"], r["column"], r["metric"]): r["value"] for r in jobs.cleaning_audit(spark, root).collect()}
+    con = duck(root)
+    lines = con.sql(f"WITH {S.parsed_ctes()} SELECT count(*) FROM parsed").fetchall()[0][0]
+    firsts, kept = con.sql(
+        f"WITH {S.cleaned_ctes()} SELECT (SELECT count(*) FROM firsts), (SELECT count(*) FROM cleaned)"
+    ).fetchall()[0]
+    assert audit[("input", "*", "rows")] == lines and audit[("output", "*", "rows")] == kept
+    assert audit[("dedup", "name", "removed")] == lines - firsts
+    assert audit[("validate", "smiles", "dropped")] == firsts - kept
+    assert audit[("input", "*", "rows")] == audit[("dedup", "name", "removed")] + audit[("validate", "smiles", "dropped")] + kept
+    flagged = con.sql(f"WITH {S.cleaned_ctes()} SELECT sum(pic50_outlier + logp_outlier + logs_outlier + mw_outlier) FROM cleaned").fetchall()[0][0]
+    assert audit[("flag", "*", "cells_flagged")] == flagged
+    nulls = con.sql(f"WITH {S.cleaned_ctes()} SELECT count(*) - count(pIC50) FROM survivors").fetchall()[0][0]
+    assert audit[("impute", "pic50", "filled")] == nulls and len(audit) == 21
+
+
+def test_validated_compounds_are_the_published_rows(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    got = jobs.validated_compounds(spark, root).drop("load_timestamp").toPandas()
+    exp = run_sql(
+        duck(root),
+        S.CLEANED_COMPOUNDS_SQL.replace("SELECT * FROM cleaned", "")
+        + """SELECT record_id, name, smiles, target, pic50, logp, logs, mw, tpsa,
+             CAST(round(hba) AS INTEGER) AS hba, CAST(round(hbd) AS INTEGER) AS hbd, lipinski_violations, lipinski_compliant,
+             ligand_efficiency, solubility_class, potency_class, pic50_outlier, logp_outlier, logs_outlier, mw_outlier,
+             data_quality FROM cleaned WHERE data_quality = 'validated'""",
+    )
+    assert diff(got, exp) is None, diff(got, exp)
