@@ -143,3 +143,23 @@ def test_publish_valid_splits_rows_by_the_table_rules(spark, data_dir):
     assert held.count() > 0 and held.where(F.size("broken_rules") == 0).count() == 0
     assert all(r["n_violations"] == 0 for r in constraint_violations(table).collect())
     assert broken_rules(cleaned).where(F.array_contains("broken_rules", "not_null(name)")).count() == 1
+
+
+def test_caller_sql_over_views_has_lower_case_columns(spark, data_dir):
+    from compoundry import jobs
+
+    df = jobs.sql_over_views(
+        spark, f"{data_dir}/sf0.001", "SELECT target AS TARGET, count(*) AS N_Rows FROM potency_ranking GROUP BY target"
+    )
+    assert df.columns == ["target", "n_rows"]
+    assert df.agg(F.sum("n_rows")).first()[0] == jobs.cleaned(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_analysis_run_lists_what_it_wrote(spark, data_dir):
+    from compoundry import jobs
+
+    out = {r["dataset"]: r for r in jobs.analysis_run(spark, f"{data_dir}/sf0.001").collect()}
+    assert list(out) == ["chart_target_potency", "chart_property_space", "chart_solubility", "candidate_shortlist", "quality_metrics_short"]
+    for name, r in out.items():
+        assert spark.read.parquet(r["path"]).count() == r["n_rows"]
+    assert out["quality_metrics_short"]["n_rows"] == 4
