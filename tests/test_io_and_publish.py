@@ -163,3 +163,25 @@ def test_analysis_run_lists_what_it_wrote(spark, data_dir):
     for name, r in out.items():
         assert spark.read.parquet(r["path"]).count() == r["n_rows"]
     assert out["quality_metrics_short"]["n_rows"] == 4
+
+
+def test_refresh_rerun_after_a_stop_gives_the_same_rows(spark):
+    from compoundry.plans.refresh import Zones, refresh
+    from compoundry.sources.csv_files import land_raw_files as land
+
+    src = tempfile.mkdtemp(prefix="refresh-src-")
+    for f in range(3):
+        path = os.path.join(src, "raw", "2026", "01", f"0{f + 1}", f"p{f}.csv")
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", newline="") as fh:
+            fh.write("name,smiles,pIC50,logP,logS,MW,TPSA,HBA,HBD,target\r\n")
+            for i in range(20):
+                fh.write(f"c{(f * 20 + i) % 45},C{'O' * (i % 3)},{6 + (i % 5) / 2},{i % 6},-{i % 7},{300 + 10 * i},80,{i % 12},{i % 7},T{i % 4}\r\n")
+    zones = Zones(tempfile.mkdtemp(prefix="zones-"))
+    land(spark, src, zones.raw)  # a run that stopped after landing
+    first = refresh(spark, src, zones, "compoundry_test_refresh", os.path.join(zones.root, "published"))
+    rows_first = first.drop("load_timestamp").orderBy("record_id").collect()
+    second = refresh(spark, src, zones, "compoundry_test_refresh", os.path.join(zones.root, "published"))
+    assert second.drop("load_timestamp").orderBy("record_id").collect() == rows_first
+    assert len(rows_first) == 45 and second.select("load_timestamp").distinct().count() == 1
+    assert spark.read.parquet(f"{zones.reports}/quality_totals").count() == 5
