@@ -35,15 +35,24 @@ _RUNS: dict[tuple, Cleaning] = {}
 _MAX_RUNS = 4
 
 
-def input_signature(paths: list[str]) -> tuple:
-    """(path, size, modification time) of each input file: changes whenever the input changes."""
-    from pyarrow import fs
+def input_signature(paths: list[str]) -> tuple | None:
+    """(path, size, modification time) of each input file: changes whenever the input changes.
+
+    None when a file cannot be examined (for example a scheme the filesystem
+    layer does not know); the run is then not shared.
+    """
+    from compoundry.sources.listing import filesystem_for
 
     out = []
-    for p in sorted(paths):
-        filesystem, local = fs.FileSystem.from_uri(p)
-        info = filesystem.get_file_info(local)
-        out.append((p, info.size, info.mtime_ns))
+    try:
+        for p in sorted(paths):
+            filesystem, local = filesystem_for(p)
+            info = filesystem.get_file_info(local)
+            if info.mtime_ns is None:
+                return None
+            out.append((p, info.size, info.mtime_ns))
+    except Exception:
+        return None
     return tuple(out)
 
 
@@ -56,7 +65,10 @@ def cleaning(spark: SparkSession, root: str) -> Cleaning:
     modification time) gives a new run.
     """
     raw = compound_rows(spark, root)
-    key = (spark.sparkContext.applicationId, input_signature(raw.inputFiles()))
+    signature = input_signature(raw.inputFiles())
+    if signature is None:
+        return Cleaning(raw)
+    key = (spark.sparkContext.applicationId, signature)
     run = _RUNS.get(key)
     if run is None:
         if len(_RUNS) >= _MAX_RUNS:

@@ -18,10 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 MANIFEST_SCHEMA = "object_key string, size_bytes bigint"
 
 
-def _filesystem(uri: str):
+# Hadoop's names for object-store schemes, as the pyarrow filesystem layer calls them.
+_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
+
+
+def _arrow_uri(uri: str) -> str:
+    for hadoop, arrow in _SCHEMES.items():
+        if uri.startswith(hadoop):
+            return arrow + uri[len(hadoop):]
+    if uri.startswith("file:/") and not uri.startswith("file:///"):
+        return "file:///" + uri[len("file:/"):].lstrip("/")
+    return uri
+
+
+def filesystem_for(uri: str):
+    """(pyarrow filesystem, path inside it) for a path or URI as Spark writes them."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(_arrow_uri(uri))
+
+
+def _filesystem(uri: str):
+    return filesystem_for(uri)
 
 
 def _list_folders(uri: str, base: str):
@@ -30,7 +48,7 @@ def _list_folders(uri: str, base: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, _ = fs.FileSystem.from_uri(uri)
+        filesystem, _ = fs.FileSystem.from_uri(uri)  # already in pyarrow's form
         for batch in batches:
             for folder in batch["folder"]:
                 keys, sizes = [], []
@@ -76,5 +94,5 @@ def file_manifest(spark: SparkSession, prefix: str, min_folders: int | None = No
     if not folders:
         return top
     shared = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(min(len(folders), want))
-    listed = shared.mapInPandas(_list_folders(prefix, base), MANIFEST_SCHEMA)
+    listed = shared.mapInPandas(_list_folders(_arrow_uri(prefix), base), MANIFEST_SCHEMA)
     return top.unionByName(listed)
