@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from compoundry.llm.frames import cut, picked, slices, table, text_buffer
 
-GRAM = 20
-BUCKET_BYTES = 24 << 20
-HOT_BYTES = 96 << 20
+GRAM = 12
+BUCKET_BYTES = 48 << 20
+HOT_BYTES = 144 << 20
+PACKED_BYTES = 16 << 20
+SORTED_AT_ONCE = 1 << 19
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ROOT = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(ROOT), -1, 1 << 64))
@@ -39,11 +41,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes at every place."""
+def gram_hashes(data: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes at the places ``at``, or at every place."""
     w = words_at(data)
-    n = max(0, len(w) - GRAM + 8)
-    return _mixed(_mixed(_mixed(w[:n]) + w[8 : 8 + n]) ^ w[12 : 12 + n]) if n else np.zeros(0, np.uint64)
+    return _mixed(_mixed(w[: len(w) - GRAM + 8][at]) ^ w[GRAM - 8 :][at]) if len(w) >= GRAM else np.zeros(0, np.uint64)
 
 
 class RangeHashes:
@@ -115,172 +116,194 @@ def _batch(kind: str, doc: np.ndarray, start: np.ndarray, end: np.ndarray, code:
 
 
 def _packed(codec: pa.Codec, values: np.ndarray) -> bytes:
-    """Compressed numbers, byte by byte of significance so that like bytes stand together."""
-    return codec.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), asbytes=True)
+    """Compressed differences of numbers, byte by byte of significance so that like bytes stand together."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return codec.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(len(steps), -1).T).tobytes(), asbytes=True)
 
 
-def _unpacked(codec: pa.Codec, data: bytes, n: int, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    raw = np.frombuffer(codec.decompress(data, n * size), np.uint8)
-    return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel()
+def _unpacked(codec: pa.Codec, data: bytes, n: int) -> np.ndarray:
+    raw = np.frombuffer(codec.decompress(data, n * 8), np.uint8)
+    return np.cumsum(np.ascontiguousarray(raw.reshape(8, n).T).view(np.int64).ravel())
 
 
-def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Packs each run of suffixes, with the bytes they need, for the bucket of its sample place.
+class _Runs:
+    """Runs of suffixes with the bytes they need: ``raw`` holds those of all runs in a row."""
 
-    Of runs that are equal to the last byte only those of the smallest document go out for
-    comparison; for the others the answer is known, and their spans travel along (``spans``).
-    """
-    codec = pa.Codec("zstd", 3)
-    for batch in slices(batches, "text"):
+    def __init__(self, doc: np.ndarray, at: np.ndarray, count: np.ndarray, place: np.ndarray, raw: np.ndarray, length: int):
+        self.doc, self.at, self.count, self.place, self.raw, self.length = doc, at, count, place, raw, length
+        self.size = count + length - 1
+        self.start = np.cumsum(self.size) - self.size
+
+    @classmethod
+    def joined(cls, parts: list[_Runs]) -> _Runs:
+        columns = [np.concatenate([getattr(p, c) for p in parts]) for c in ("doc", "at", "count", "place", "raw")]
+        return cls(*columns, parts[0].length)
+
+    def only(self, rows: np.ndarray) -> _Runs:
+        raw = self.raw[ranges(self.start[rows], self.size[rows])]
+        return _Runs(self.doc[rows], self.at[rows], self.count[rows], self.place[rows], raw, self.length)
+
+    def padded(self) -> np.ndarray:
+        return np.append(self.raw, np.zeros(16, np.uint8))
+
+    def grams(self) -> np.ndarray:
+        """The hash of each run's sample string."""
+        return gram_hashes(self.padded(), self.start + self.place)
+
+    def suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, place in the document and place in ``raw`` of every suffix."""
+        return np.repeat(self.doc, self.count), ranges(self.at, self.count), ranges(self.start, self.count)
+
+
+PACKED = pa.schema([("bucket", pa.int64()), ("n", pa.int32()), ("size", pa.int32()), *[(c, pa.binary()) for c in ("raw", "doc", "at", "count", "place")]])
+
+
+def _runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Runs]:
+    """All runs of the texts, gathered until they hold about ``PACKED_BYTES``."""
+    parts, size = [], 0
+    for batch in slices(batches, "text", 1 << 20):
         ids = batch.column("id").to_numpy()
         data, offsets = text_buffer(batch.column("text"))
         data = np.append(data, np.zeros(16, np.uint8))
         text, start, count, place = sampled(data, offsets, length)
-        if not len(text):
-            continue
-        size = count + length - 1
-        doc = ids[text]
-        same = RangeHashes(data).of(start, start + size) ^ _mixed(size.astype(np.uint64))
-        order = np.lexsort((doc, same))
-        head = np.ones(len(order), bool)
-        head[1:] = same[order][1:] != same[order][:-1]
-        least = doc[order][head][np.cumsum(head) - 1]
+        if len(text):
+            raw = data[ranges(start, count + length - 1)]
+            parts.append(_Runs(ids[text], start - offsets[text], count, place - start, raw, length))
+            size += len(raw)
+        if size > PACKED_BYTES:
+            yield _Runs.joined(parts)
+            parts, size = [], 0
+    if parts:
+        yield _Runs.joined(parts)
+
+
+def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packs runs of suffixes for the bucket of their sample string.
+
+    Of runs that are equal to the last byte only those of the smallest document go out for
+    comparison; for the others the answer is known, and their spans travel along, as rows
+    without ``raw``.
+    """
+    codec = pa.Codec("zstd", 6)
+    for runs in _runs_of(batches, length):
+        same = RangeHashes(runs.padded()).of(runs.start, runs.start + runs.size) ^ _mixed(runs.size.astype(np.uint64))
+        order = np.lexsort((runs.doc, same))
+        head = np.append(True, same[order][1:] != same[order][:-1])
         known = np.zeros(len(order), bool)
-        known[order] = doc[order] > least
-        at = start - offsets[text]
-        k = np.flatnonzero(known)
-        if len(k):
-            a, b = at[k], at[k] + size[k]
-            new = np.ones(len(k), bool)
-            new[1:] = (text[k][1:] != text[k][:-1]) | (a[1:] > b[:-1])
-            first = np.flatnonzero(new)
-            last = np.append(first[1:], len(k)) - 1
-            spans = np.stack([doc[k][first], a[first], b[last]])
-        else:
-            spans = np.zeros((3, 0), np.int64)
-        keep = np.flatnonzero(~known)
-        bucket = (_mixed(gram_hashes(data)[place[keep]]) % np.uint64(buckets)).astype(np.int64)
-        keep = keep[np.argsort(bucket, kind="stable")]
-        bucket = np.sort(bucket)
-        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket)) if len(bucket) else np.zeros(1, np.int64)
+        known[order] = runs.doc[order] > runs.doc[order][head][np.cumsum(head) - 1]
         rows = []
+        if known.any():
+            doc, a = runs.doc[known], runs.at[known]
+            b = a + runs.size[known]
+            new = np.append(True, (doc[1:] != doc[:-1]) | (a[1:] > b[:-1]) | (a[1:] < a[:-1]))
+            last = np.append(np.flatnonzero(new)[1:], len(doc)) - 1
+            spans = {"doc": doc[new], "at": a[new], "count": b[last]}
+            rows.append({"bucket": int(doc[0]) % buckets, "n": int(new.sum()), "size": 0} | {c: _packed(codec, v) for c, v in spans.items()})
+        bucket = (_mixed(runs.grams()) % np.uint64(buckets)).astype(np.int64)
+        keep = np.flatnonzero(~known)
+        keep = keep[np.argsort(bucket[keep], kind="stable")]
+        cuts = np.append(np.flatnonzero(np.diff(bucket[keep], prepend=-1)), len(keep))
         for a, b in zip(cuts, cuts[1:]):
-            r = keep[a:b]
-            raw = data[ranges(start[r], size[r])]
-            rows.append(
-                {
-                    "bucket": int(bucket[a]), "n": len(r), "size": len(raw), "raw": codec.compress(raw.tobytes(), asbytes=True),
-                    "doc": _packed(codec, doc[r]), "at": _packed(codec, at[r].astype(np.int32)), "counts": _packed(codec, count[r].astype(np.uint8)),
-                    "places": _packed(codec, (place[r] - start[r]).astype(np.uint8)), "spans": None,
-                }
-            )
-        if spans.shape[1]:
-            rows.append(dict.fromkeys(["raw", "doc", "at", "counts", "places"]) | {"bucket": int(spans[0, 0]) % buckets, "n": spans.shape[1], "size": 0, "spans": spans.tobytes()})
-        yield pa.RecordBatch.from_pylist(rows, PACKED)
-
-
-PACKED = pa.schema(
-    [("bucket", pa.int64()), ("n", pa.int32()), ("size", pa.int32()), *[(c, pa.binary()) for c in ("raw", "doc", "at", "counts", "places", "spans")]]
-)
+            own = runs.only(keep[a:b])
+            row = {"bucket": int(bucket[keep[a]]), "n": int(b - a), "size": len(own.raw), "raw": codec.compress(own.raw.tobytes(), asbytes=True)}
+            rows.append(row | {c: _packed(codec, getattr(own, c)) for c in ("doc", "at", "count", "place")})
+        for k in range(0, len(rows), 32):
+            yield pa.RecordBatch.from_pylist(rows[k : k + 32], PACKED)
 
 
 class _Bucket:
-    """The suffix runs of one bucket, gathered until the bucket ends."""
+    """The runs of one bucket, gathered until the bucket ends."""
 
-    def __init__(self, length: int):
-        self.length, self.parts, self.size, self.limit, self.hot = length, [], 0, HOT_BYTES, np.zeros(0, np.uint64)
+    def __init__(self):
+        self.parts, self.size, self.limit, self.hot = [], 0, HOT_BYTES, np.zeros(0, np.uint64)
 
-    def add(self, row: dict, codec: pa.Codec) -> Iterator[pa.RecordBatch]:
-        n = row["n"]
-        raw = np.frombuffer(codec.decompress(row["raw"], row["size"]), np.uint8)
-        doc, at = _unpacked(codec, row["doc"], n, "i8"), _unpacked(codec, row["at"], n, "i4")
-        count, place = (_unpacked(codec, row[c], n, "u1").astype(np.int64) for c in ("counts", "places"))
-        new = [(raw, doc, at.astype(np.int64), count, place)]
+    def add(self, runs: _Runs) -> Iterator[pa.RecordBatch]:
+        """Takes runs in; sends the suffixes of very frequent sample strings on as ``open`` rows.
+
+        Those are compared by their own hashes, so what is kept here stays bounded however
+        often one string occurs.
+        """
         if len(self.hot):
-            new = yield from self.passed_on(new)
-        self.parts += new
-        self.size += sum(len(p[0]) for p in new)
+            runs = yield from self.passed_on(runs)
+        self.parts.append(runs)
+        self.size += len(runs.raw)
         if self.size > self.limit:
-            gram = self.joined(self.parts)[-1]
-            names, n = np.unique(gram, return_counts=True)
-            self.hot = np.union1d(self.hot, names[n * 16 > len(gram)])
-            self.parts = yield from self.passed_on(self.parts)
-            self.size = sum(len(p[0]) for p in self.parts)
+            runs = _Runs.joined(self.parts)
+            names, n = np.unique(runs.grams(), return_counts=True)
+            self.hot = np.union1d(self.hot, names[n * 16 > len(runs.doc)])
+            self.parts = [(yield from self.passed_on(runs))]
+            self.size = len(self.parts[0].raw)
             self.limit = max(self.limit, 2 * self.size)
 
-    def joined(self, parts: list) -> tuple[np.ndarray, ...]:
-        raw, doc, at, count, place = (np.concatenate(c) for c in zip(*parts))
-        size = count + self.length - 1
-        start = np.cumsum(size) - size
-        raw = np.append(raw, np.zeros(16, np.uint8))
-        return raw, doc, at, count, place, start, gram_hashes(raw)[start + place]
-
-    def passed_on(self, parts: list) -> Generator[pa.RecordBatch, None, list]:
-        """Sends the suffixes of very frequent sample strings on, to be compared by their own hashes.
-
-        The rest, which it returns, stays bounded however often one string occurs.
-        """
-        raw, doc, at, count, place, start, gram = self.joined(parts)
-        hot = np.isin(gram, self.hot)
-        if hot.any():
-            suffix = ranges(start[hot], count[hot])
-            code = RangeHashes(raw).of(suffix, suffix + self.length)
-            first = ranges(at[hot], count[hot])
-            yield _batch("open", np.repeat(doc[hot], count[hot]), first, first + self.length, code)
-        stay = np.flatnonzero(~hot)
-        return [(raw[ranges(start[stay], count[stay] + self.length - 1)], doc[stay], at[stay], count[stay], place[stay])]
+    def passed_on(self, runs: _Runs) -> Generator[pa.RecordBatch, None, _Runs]:
+        hot = np.isin(runs.grams(), self.hot)
+        for rows in np.array_split(np.flatnonzero(hot), 1 + int(runs.count[hot].sum()) // SORTED_AT_ONCE):
+            if len(rows):
+                own = runs.only(rows)
+                doc, at, place = own.suffixes()
+                yield _batch("open", doc, at, at + own.length, RangeHashes(own.padded()).of(place, place + own.length))
+        return runs.only(np.flatnonzero(~hot))
 
     def settled(self) -> Iterator[pa.RecordBatch]:
         """Sorts the bucket and yields what suffixes of earlier documents cover."""
-        if not self.parts:
-            return
-        raw, doc, at, count, place, start, gram = self.joined(self.parts)
-        if not len(doc):
+        runs = _Runs.joined(self.parts) if self.parts else None
+        self.parts = []
+        if runs is None or not len(runs.doc):
             return
         # Rank of the sample strings: suffixes tie only within a rank that several documents share.
+        gram = runs.grams()
         order = np.argsort(gram, kind="stable")
         head = np.flatnonzero(np.append(True, gram[order][1:] != gram[order][:-1]))
-        low, high = np.minimum.reduceat(doc[order], head), np.maximum.reduceat(doc[order], head)
-        tied = order[np.repeat(low < high, np.diff(np.append(head, len(order))))]
-        if not len(tied):
-            return
-        tied.sort()
-        suffix, owner = ranges(start[tied], count[tied]), np.repeat(doc[tied], count[tied])
-        code = RangeHashes(raw).of(suffix, suffix + self.length)
-        order = np.argsort(code, kind="stable")
-        new = np.append(True, code[order][1:] != code[order][:-1])
-        head = np.flatnonzero(new)
-        least = np.minimum.reduceat(owner[order], head)
-        group = np.cumsum(new) - 1
-        covered = np.flatnonzero(owner[order] > least[group])
-        # Equal hashes are confirmed byte by byte against a suffix of the smallest document.
-        holder = np.full(len(head), -1)
-        best = np.flatnonzero(owner[order] == least[group])
-        holder[group[best]] = suffix[order][best]
-        mine, other = suffix[order][covered], holder[group[covered]]
-        words, equal = words_at(raw), np.ones(len(covered), bool)
-        for k in [*range(0, self.length - 8, 8), self.length - 8]:
-            equal &= words[mine + k] == words[other + k]
-        hit = np.sort(order[covered[equal]])
-        first = ranges(at[tied], count[tied])
-        yield _batch("span", *_spans(owner[hit], first[hit], self.length))
+        shared = np.minimum.reduceat(runs.doc[order], head) < np.maximum.reduceat(runs.doc[order], head)
+        sizes = np.diff(np.append(head, len(order)))
+        tied = order[np.repeat(shared, sizes)]
+        # Whole ranks at a time, about SORTED_AT_ONCE suffixes.
+        rank = np.repeat(np.arange(int(shared.sum())), sizes[shared])
+        block = np.cumsum(runs.count[tied]) // SORTED_AT_ONCE
+        ends = np.append(np.flatnonzero(np.diff(rank)) + 1, len(tied)) if len(tied) else np.zeros(0, np.int64)
+        ends = ends[np.append(np.diff(block[ends - 1]) > 0, True)] if len(ends) else ends
+        for a, b in zip(np.append(0, ends), ends):
+            yield _covered(runs.only(np.sort(tied[a:b])))
+
+
+def _covered(runs: _Runs) -> pa.RecordBatch:
+    """Spans that equal suffixes of smaller documents cover, among runs that hold all suffixes of their ranks."""
+    doc, at, place = runs.suffixes()
+    raw = runs.padded()
+    code = RangeHashes(raw).of(place, place + runs.length)
+    order = np.argsort(code, kind="stable")
+    new = np.append(True, code[order][1:] != code[order][:-1])
+    least = np.minimum.reduceat(doc[order], np.flatnonzero(new))
+    group = np.cumsum(new) - 1
+    late = np.flatnonzero(doc[order] > least[group])
+    # Equal hashes are confirmed byte by byte against a suffix of the smallest document.
+    holder = np.zeros(len(least), np.int64)
+    best = np.flatnonzero(doc[order] == least[group])
+    holder[group[best]] = place[order[best]]
+    mine, other, words = place[order[late]], holder[group[late]], words_at(raw)
+    equal = np.ones(len(late), bool)
+    for k in [*range(0, runs.length - 8, 8), runs.length - 8]:
+        equal &= words[mine + k] == words[other + k]
+    hit = np.sort(order[late[equal]])
+    return _batch("span", *_spans(doc[hit], at[hit], runs.length))
 
 
 def sorted_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Covered spans from packed suffixes that come sorted by bucket; ``open`` rows still wait for comparison."""
-    codec, bucket, at = pa.Codec("zstd", 3), None, None
+    """Covered spans from packed runs that come sorted by bucket; ``open`` rows still wait for comparison."""
+    codec, bucket, at = pa.Codec("zstd", 6), None, None
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            if row["spans"] is not None:
-                yield _batch("span", *np.frombuffer(row["spans"], np.int64).reshape(3, -1))
+            doc, start, count = (_unpacked(codec, row[c], row["n"]) for c in ("doc", "at", "count"))
+            if row["raw"] is None:
+                yield _batch("span", doc, start, count)
                 continue
             if row["bucket"] != at:
                 if bucket:
                     yield from bucket.settled()
-                bucket, at = _Bucket(length), row["bucket"]
-            yield from bucket.add(row, codec)
+                bucket, at = _Bucket(), row["bucket"]
+            raw = np.frombuffer(codec.decompress(row["raw"], row["size"]), np.uint8)
+            yield from bucket.add(_Runs(doc, start, count, _unpacked(codec, row["place"], row["n"]), raw, length))
     if bucket:
         yield from bucket.settled()
 
@@ -293,7 +316,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 50
     src = picked(docs, id=id_col, text=text_col).where("id is not null and octet_length(text) >= {}".format(length)).withColumn("id", F.col("id").cast("long"))
     size = src.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(16, 4 * size // BUCKET_BYTES)
-    schema = "bucket long, n int, size int, raw binary, doc binary, at binary, counts binary, places binary, spans binary"
+    schema = "bucket long, n int, size int, raw binary, doc binary, at binary, count binary, place binary"
     packed = src.mapInArrow(lambda b: dealt_suffixes(b, length, buckets), schema)
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
     found = cut(packed.mapInArrow(lambda b: sorted_buckets(b, length), "kind string, doc long, start int, end int, code long"))
