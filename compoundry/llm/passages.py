@@ -12,15 +12,18 @@ from __future__ import annotations
 from collections.abc import Generator, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import cut, picked, slices, table, text_buffer
+from compoundry.llm.frames import picked, slices, table, text_buffer
+from compoundry.session import materialize
 
 GRAM = 12
-BUCKET_BYTES = 48 << 20
-HOT_BYTES = 144 << 20
+BUCKET_BYTES = 32 << 20
+HOT_BYTES = 96 << 20
 PACKED_BYTES = 16 << 20
 SORTED_AT_ONCE = 1 << 19
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -116,11 +119,20 @@ def _batch(kind: str, doc: np.ndarray, start: np.ndarray, end: np.ndarray, code:
 
 
 def _packed(codec: pa.Codec, values: np.ndarray) -> bytes:
-    """Compressed differences of numbers, byte by byte of significance so that like bytes stand together."""
+    """Compressed steps between numbers, byte by byte of significance so that like bytes stand together."""
     steps = np.diff(values, prepend=values.dtype.type(0))
     return codec.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(len(steps), -1).T).tobytes(), asbytes=True)
 
 
+def _packed_bytes(codec: pa.Codec, values: np.ndarray) -> bytes:
+    """Compressed numbers below 256."""
+    return codec.compress(values.astype(np.uint8).tobytes(), asbytes=True)
+
+
+def _unpacked_bytes(codec: pa.Codec, data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(codec.decompress(data, n), np.uint8).astype(np.int64)
+
+
 def _unpacked(codec: pa.Codec, data: bytes, n: int) -> np.ndarray:
     raw = np.frombuffer(codec.decompress(data, n * 8), np.uint8)
     return np.cumsum(np.ascontiguousarray(raw.reshape(8, n).T).view(np.int64).ravel())
@@ -158,9 +170,9 @@ class _Runs:
 PACKED = pa.schema([("bucket", pa.int64()), ("n", pa.int32()), ("size", pa.int32()), *[(c, pa.binary()) for c in ("raw", "doc", "at", "count", "place")]])
 
 
-def _runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Runs]:
-    """All runs of the texts, gathered until they hold about ``PACKED_BYTES``."""
-    parts, size = [], 0
+def _runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[_Runs, np.ndarray]]:
+    """All runs of the texts, gathered until they hold about ``PACKED_BYTES``, and a hash of each run's bytes."""
+    parts, hashes, size = [], [], 0
     for batch in slices(batches, "text", 1 << 20):
         ids = batch.column("id").to_numpy()
         data, offsets = text_buffer(batch.column("text"))
@@ -169,12 +181,13 @@ def _runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Runs]:
         if len(text):
             raw = data[ranges(start, count + length - 1)]
             parts.append(_Runs(ids[text], start - offsets[text], count, place - start, raw, length))
+            hashes.append(RangeHashes(data).of(start, start + count + length - 1) ^ _mixed(count.astype(np.uint64)))
             size += len(raw)
         if size > PACKED_BYTES:
-            yield _Runs.joined(parts)
-            parts, size = [], 0
+            yield _Runs.joined(parts), np.concatenate(hashes)
+            parts, hashes, size = [], [], 0
     if parts:
-        yield _Runs.joined(parts)
+        yield _Runs.joined(parts), np.concatenate(hashes)
 
 
 def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -185,8 +198,7 @@ def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
     without ``raw``.
     """
     codec = pa.Codec("zstd", 6)
-    for runs in _runs_of(batches, length):
-        same = RangeHashes(runs.padded()).of(runs.start, runs.start + runs.size) ^ _mixed(runs.size.astype(np.uint64))
+    for runs, same in _runs_of(batches, length):
         order = np.lexsort((runs.doc, same))
         head = np.append(True, same[order][1:] != same[order][:-1])
         known = np.zeros(len(order), bool)
@@ -206,7 +218,8 @@ def dealt_suffixes(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
         for a, b in zip(cuts, cuts[1:]):
             own = runs.only(keep[a:b])
             row = {"bucket": int(bucket[keep[a]]), "n": int(b - a), "size": len(own.raw), "raw": codec.compress(own.raw.tobytes(), asbytes=True)}
-            rows.append(row | {c: _packed(codec, getattr(own, c)) for c in ("doc", "at", "count", "place")})
+            row |= {c: _packed(codec, getattr(own, c)) for c in ("doc", "at")}
+            rows.append(row | {c: _packed_bytes(codec, getattr(own, c)) for c in ("count", "place")})
         for k in range(0, len(rows), 32):
             yield pa.RecordBatch.from_pylist(rows[k : k + 32], PACKED)
 
@@ -294,16 +307,17 @@ def sorted_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            doc, start, count = (_unpacked(codec, row[c], row["n"]) for c in ("doc", "at", "count"))
+            doc, start = (_unpacked(codec, row[c], row["n"]) for c in ("doc", "at"))
             if row["raw"] is None:
-                yield _batch("span", doc, start, count)
+                yield _batch("span", doc, start, _unpacked(codec, row["count"], row["n"]))
                 continue
             if row["bucket"] != at:
                 if bucket:
                     yield from bucket.settled()
                 bucket, at = _Bucket(), row["bucket"]
             raw = np.frombuffer(codec.decompress(row["raw"], row["size"]), np.uint8)
-            yield from bucket.add(_Runs(doc, start, count, _unpacked(codec, row["place"], row["n"]), raw, length))
+            count, place = (_unpacked_bytes(codec, row[c], row["n"]) for c in ("count", "place"))
+            yield from bucket.add(_Runs(doc, start, count, place, raw, length))
     if bucket:
         yield from bucket.settled()
 
@@ -319,7 +333,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 50
     schema = "bucket long, n int, size int, raw binary, doc binary, at binary, count binary, place binary"
     packed = src.mapInArrow(lambda b: dealt_suffixes(b, length, buckets), schema)
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
-    found = cut(packed.mapInArrow(lambda b: sorted_buckets(b, length), "kind string, doc long, start int, end int, code long"))
+    found = materialize(packed.mapInArrow(lambda b: sorted_buckets(b, length), "kind string, doc long, start int, end int, code long"), "spans")
     open_ = found.where("kind = 'open'")
     least = open_.groupBy("code").agg(F.min("doc").alias("least"))
     late = open_.join(least, "code").where("doc > least")
@@ -340,15 +354,18 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 5
     key, text = f"c{names.index(id_col)}", f"c{names.index(text_col)}"
     spans = repeated_spans(docs, id_col, text_col, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def left_over(texts, spans):
-        import pandas as pd
+    @F.pandas_udf("binary")
+    def small(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else zstandard.compress(bytes(t), 6))
 
+    @F.pandas_udf("text binary, kept binary, n_removed long, n_spans long")
+    def left_over(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for t, found in zip(texts, spans):
-            t = b"" if t is None else bytes(t)
+            t = whole = None if t is None else zstandard.decompress(t)
+            t = t or b""
             if found is None or not len(found):
-                out.append((t, 0, 0))
+                out.append((whole, t, 0, 0))
                 continue
             edges = sorted((s["start"], s["end"]) for s in found)
             kept, at, removed, runs, end = [], 0, 0, 0, -1
@@ -363,11 +380,14 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 5
                     end = b
                 at = max(at, end)
             kept.append(t[at:])
-            out.append((b"".join(kept), removed, runs))
-        return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
-
-    both = plain.join(spans, F.col(key) == F.col("doc"), "left").withColumn("left", left_over(F.col(text).cast("binary"), "spans"))
-    return both.select(*[F.col(c) for c in plain.columns], "left.kept", "left.n_removed", "left.n_spans").toDF(*names, "kept", "n_removed", "n_spans")
+            out.append((whole, b"".join(kept), removed, runs))
+        return pd.DataFrame(out, columns=["text", "kept", "n_removed", "n_spans"])
+
+    # Texts are the bulk of what the join moves, so they are compressed on the way.
+    packed = plain.withColumn(text, small(F.col(text).cast("binary")))
+    both = packed.join(spans, F.col(key) == F.col("doc"), "left").withColumn("left", left_over(F.col(text), "spans"))
+    columns = [F.col("left.text").cast("string") if c == text else F.col(c) for c in plain.columns]
+    return both.select(*columns, "left.kept", "left.n_removed", "left.n_spans").toDF(*names, "kept", "n_removed", "n_spans")
 
 
 def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
