@@ -8,15 +8,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.bpe import _encoder, default_ranks, read_ranks
+from compoundry.llm.bpe import default_ranks, read_ranks
 from compoundry.llm.frames import cut, picked, slices, table
 from compoundry.session import checkpoint_root
 from compoundry.sources.listing import filesystem_for
 
 ROUNDS = 6
+#: The split rule of the byte-level vocabularies.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -101,18 +104,19 @@ def written_in_training_order(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, at = _encoder(shared), None, None
+        encoder, shard, at = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={}), None, None
         for b in slices(batches, "text", 1 << 20):
-            ids, cuts = encoder.encode([t or "" for t in b.column("text").to_pylist()])
-            first = []
-            for k, own in enumerate(b.column("shard").to_pylist()):
+            first, sizes = [], []
+            for text, own in zip(b.column("text").to_pylist(), b.column("shard").to_pylist()):
                 if own != at:
                     if shard:
                         shard.close()
                     shard, at = _Shard(folder, own, stride, kind, end), own
+                ids = encoder.encode_to_numpy(text or "", disallowed_special=())
                 first.append(shard.tokens)
-                shard.add(np.append(ids[cuts[k] : cuts[k + 1]], end))
-            columns = [b.column("id"), b.column("slot"), b.column("shard"), pa.array(first, pa.int64()), pa.array(np.diff(cuts), pa.int64())]
+                sizes.append(len(ids))
+                shard.add(np.append(ids, end))
+            columns = [b.column("id"), b.column("slot"), b.column("shard"), pa.array(first, pa.int64()), pa.array(sizes, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "slot", "shard", "first_token", "n_tokens"])
         if shard:
             shard.close()
