@@ -22,9 +22,9 @@ from compoundry.llm.frames import picked, slices, table, text_buffer
 from compoundry.session import materialize
 
 GRAM = 12
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 24 << 20
 HOT_BYTES = 96 << 20
-PACKED_BYTES = 16 << 20
+PACKED_BYTES = 12 << 20
 SORTED_AT_ONCE = 1 << 19
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ROOT = np.uint64(0xD6E8FEB86659FD93)
@@ -173,7 +173,7 @@ PACKED = pa.schema([("bucket", pa.int64()), ("n", pa.int32()), ("size", pa.int32
 def _runs_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[_Runs, np.ndarray]]:
     """All runs of the texts, gathered until they hold about ``PACKED_BYTES``, and a hash of each run's bytes."""
     parts, hashes, size = [], [], 0
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text", 1 << 18):
         ids = batch.column("id").to_numpy()
         data, offsets = text_buffer(batch.column("text"))
         data = np.append(data, np.zeros(16, np.uint8))
