@@ -3,7 +3,9 @@
 Reports round means half away from zero. Rounding a floating-point mean can land
 on the wrong side of a tie (a mean of 2.0125 may be stored as 2.01249999...),
 so these helpers keep sums as exact decimals and round the ratio with integer
-arithmetic on Spark decimals. Inputs are fixed at ``scale`` decimals first.
+arithmetic on Spark decimals. A group that holds a number too large for that
+(``LARGEST`` or more) gets its floating-point mean: such a number has no digits
+where a tie could be.
 """
 
 from __future__ import annotations
@@ -11,43 +13,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SCALE = 6
+SCALE = 12
+LARGEST = 1e12
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_decimal(c: str | Column, scale: int = DEFAULT_SCALE) -> Column:
-    """A double as an exact decimal with ``scale`` digits (from the shortest decimal text of the double)."""
-    return _col(c).cast(f"decimal({18 + scale},{scale})")
+def as_decimal(c: str | Column) -> Column:
+    """A double as an exact decimal (from its shortest decimal text); null if it is too large."""
+    return F.when(F.abs(_col(c)) < F.lit(LARGEST), _col(c).cast(f"decimal(25,{SCALE})"))
 
 
-def decimal_sum(c: str | Column, scale: int = DEFAULT_SCALE) -> Column:
-    """Aggregate: exact sum of a double column fixed at ``scale`` decimals."""
-    return F.sum(as_decimal(c, scale))
+def decimal_sum(c: str | Column) -> Column:
+    """Aggregate: exact sum of a double column; null if a value is too large for it."""
+    return F.when(F.count(_col(c)) == F.count(as_decimal(c)), F.sum(as_decimal(c)))
 
 
-def round_ratio_half_up(num: Column, den: Column, digits: int, scale: int = DEFAULT_SCALE) -> Column:
+def round_ratio_half_up(num: Column, den: Column, digits: int) -> Column:
     """round(num / den, digits), half away from zero, computed exactly; a double.
 
-    ``num`` is an exact decimal with at most ``scale`` decimals (or an integer) and
-    ``den`` a positive whole count. Null when either is null or ``den`` is 0.
+    ``num`` is an exact decimal (or an integer) and ``den`` a positive whole count.
+    Null when either is null or ``den`` is 0.
     """
-    x = num.cast(f"decimal(32,{scale})") * F.lit(10**digits).cast("decimal(5,0)")
+    x = num.cast(f"decimal(38,{SCALE})")
     d = den.cast("decimal(20,0)")
-    ax = F.abs(x)
-    rem = ax % d  # exact decimal remainder
-    whole = (ax - rem) / d  # an exact multiple, so the quotient is a whole number
-    up = F.when(rem * F.lit(2) >= d, F.lit(1)).otherwise(F.lit(0))
-    mag = (whole + up).cast("double") / F.lit(float(10**digits))
+    shift = F.lit(10**digits).cast("decimal(5,0)")
+    rest = F.abs(x) % d  # exact decimal remainder
+    whole = ((F.abs(x) - rest) / d).cast("decimal(28,0)")  # an exact multiple
+    last = (rest * shift) % d
+    part = ((rest * shift - last) / d).cast("decimal(5,0)")
+    up = F.when(last * F.lit(2) >= d, F.lit(1)).otherwise(F.lit(0))
+    mag = (whole * shift + part + up).cast("double") / F.lit(float(10**digits))
     signed = F.when(x < 0, -mag).otherwise(mag)
     return F.when(d.isNull() | (d == 0) | x.isNull(), F.lit(None).cast("double")).otherwise(signed + F.lit(0.0))
 
 
-def rounded_mean(c: str | Column, digits: int, scale: int = DEFAULT_SCALE) -> Column:
+def rounded_mean(c: str | Column, digits: int) -> Column:
     """Aggregate: mean of the non-null values, rounded half away from zero to ``digits``."""
-    return round_ratio_half_up(decimal_sum(c, scale), F.count(_col(c)), digits, scale)
+    return F.coalesce(round_ratio_half_up(decimal_sum(c), F.count(_col(c)), digits), F.round(F.avg(_col(c)), digits))
 
 
 def round_half_even(c: str | Column, digits: int) -> Column:

@@ -72,8 +72,8 @@ def candidate_shortlist(cleaned: DataFrame) -> DataFrame:
 
 
 def target_potency_stats(df: DataFrame) -> DataFrame:
-    """(target, _sum, _n): exact pic50 sum and count per target; one row per target."""
-    return df.groupBy("target").agg(decimal_sum("pic50").alias("_sum"), F.count("pic50").alias("_n"))
+    """(target, _sum, _n, _mean): exact pic50 sum, count and floating-point mean; one row per target."""
+    return df.groupBy("target").agg(decimal_sum("pic50").alias("_sum"), F.count("pic50").alias("_n"), F.avg("pic50").alias("_mean"))
 
 
 def potency_ranks(df: DataFrame) -> DataFrame:
@@ -91,12 +91,12 @@ def target_comparison(cleaned: DataFrame) -> DataFrame:
     rows = validated(cleaned).select("name", "target", "pic50", "logp")
     stats = target_potency_stats(rows)
     pairs = join_lookup(potency_ranks(rows), stats, ["target"])
-    deviation = as_decimal("pic50") * F.col("_n") - F.col("_sum")
+    deviation = as_decimal("pic50") * F.col("_n").cast("decimal(12,0)") - F.col("_sum")
     per_pair = pairs.select(
         "target",
         "pic50",
-        round_ratio_half_up(F.col("_sum"), F.col("_n"), 3).alias("target_avg_potency"),
-        round_ratio_half_up(deviation, F.col("_n"), 3).alias("potency_vs_target_avg"),
+        F.coalesce(round_ratio_half_up(F.col("_sum"), F.col("_n"), 3), F.round("_mean", 3)).alias("target_avg_potency"),
+        F.coalesce(round_ratio_half_up(deviation, F.col("_n"), 3), F.round(F.col("pic50") - F.col("_mean"), 3)).alias("potency_vs_target_avg"),
         "potency_rank",
     )
     out = join_lookup(rows, per_pair, ["target", "pic50"]).select(

@@ -106,7 +106,7 @@ def describe_long(df: DataFrame, columns: Sequence[str], group_cols: Sequence[st
         F.count("value").cast("double").alias("count"),
         # The mean of the exact decimal values, so a tie such as 470.4775 does not depend
         # on the order floating-point sums were added in.
-        (decimal_sum("value") / F.count("value")).cast("double").alias("mean"),
+        F.coalesce((decimal_sum("value") / F.count("value")).cast("double"), F.avg("value")).alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
