@@ -357,17 +357,14 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_new_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the loaded files' cleaned rows, then merge in the cleaned rows of all files."""
-    from compoundry.plans.publish import publish
+    """Publish the loaded files' valid rows, then merge in those of all files; rule-breaking rows go to a rejects table."""
+    from compoundry.plans.publish import publish_valid, without_rejects
 
     raw = compound_rows(spark, root)
-    db = f"compoundry_merge_{uuid.uuid4().hex[:12]}"
-    location = L.scratch_dir(spark, "published")
-    publish(
-        spark, Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table, db, "compounds", location,
-        database_location=L.scratch_dir(spark, "warehouse"),
-    )
-    return L.merge_into_published(spark, Cleaning(raw).table, db, "compounds")
+    db, rejects = f"compoundry_merge_{uuid.uuid4().hex[:12]}", L.scratch_dir(spark, "publish-rejects")
+    loaded = Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table
+    publish_valid(spark, loaded, rejects, db, "compounds", database_location=L.scratch_dir(spark, "warehouse"))
+    return L.merge_into_published(spark, without_rejects(Cleaning(raw).table, rejects), db, "compounds")
 
 
 # Publishing, CSV round trip, SQL over the views, analysis stage ----------------
@@ -384,14 +381,8 @@ def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_compounds(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the cleaned table as ``compounds`` with its views; stops on any constraint violation."""
-    from compoundry.plans.publish import publish
-
-    db = f"compoundry_{uuid.uuid4().hex[:12]}"
-    return publish(
-        spark, cleaned(spark, root), db, "compounds", L.scratch_dir(spark, "published"),
-        database_location=L.scratch_dir(spark, "warehouse"),
-    )
+    """Publish the cleaned rows as ``compounds`` with its views; rows that break a table rule go to a rejects table."""
+    return publish_valid_compounds(spark, root)
 
 
 DEFAULT_VIEW_SQL = "SELECT * FROM compound_summary ORDER BY avg_pic50 DESC"

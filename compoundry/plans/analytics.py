@@ -143,7 +143,7 @@ def _metrics(cleaned: DataFrame, names: tuple[str, ...]) -> DataFrame:
     flagged = sum((F.col(f"{c}_outlier") for c in OUTLIER_MEASURES[1:]), F.col(f"{OUTLIER_MEASURES[0]}_outlier"))
     figures = {
         "Total Compounds": F.count(F.lit(1)),
-        "Validated Records": F.count_if(F.col("data_quality") == F.lit(VALIDATED)),
+        "Validated Records": F.sum(flag(F.col("data_quality") == F.lit(VALIDATED))),
         "Lipinski Compliant": F.sum("lipinski_compliant"),
         "High Potency (>8.0)": F.sum(flag(F.col("pic50") > F.lit(HIGH_POTENCY))),
         "Outliers Flagged": F.sum(flagged),

@@ -154,8 +154,8 @@ def missing_cells_by_column(raw: DataFrame) -> DataFrame:
 def file_row_counts(raw: DataFrame) -> DataFrame:
     """Per landed file: lines, repeated deliveries, blank structures, missing potencies, names.
 
-    Names are counted as landed text: any present name counts, a token such as
-    'NA' included; only a null is left out.
+    Names are counted by their exact text; nulls and missing-value tokens such as
+    'NA' are no names.
     """
     per_line = raw.groupBy(*_ORDER).agg(
         F.count(F.lit(1)).alias("_copies"),
@@ -174,7 +174,7 @@ def file_row_counts(raw: DataFrame) -> DataFrame:
             (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("n_repeated"),
             F.count_if(blank).cast("long").alias("n_blank_smiles"),
             F.count_if(parse_number("pIC50").isNull()).cast("long").alias("n_missing_pic50"),
-            F.count_distinct("name").alias("n_names"),
+            F.count_distinct(F.when(~is_missing_token(F.col("name")), F.col("name"))).alias("n_names"),
         )
         .orderBy("src_file")
     )

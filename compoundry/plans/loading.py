@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.plans.publish import ConstraintViolation, constraint_violations, published_rows
+from compoundry.plans.publish import published_rows, replace_content, stop_on_violations
 from compoundry.schemas import CLEANED_COLUMNS, CSV_COLUMNS, ORDER_COLUMNS, PUBLISHED_COLUMNS
 from compoundry.session import checkpoint_root, materialize
 
@@ -217,18 +217,13 @@ def merged_rows(previous: DataFrame, new_cleaned: DataFrame, merge_time: datetim
 def merge_into_published(
     spark: SparkSession, new_cleaned: DataFrame, database: str = "compoundry", table: str = "compounds"
 ) -> DataFrame:
-    """Bring the published table up to date in one overwrite, keeping load times of unchanged rows.
+    """Bring the published table up to date in one step, keeping load times of unchanged rows.
 
-    Constraints are checked first; on a violation nothing is written. The merged
-    rows are written once under the checkpoint folder before the overwrite, so
-    the table is never read while it is being replaced.
+    Constraints are checked first; on a violation nothing is written.
     """
-    bad = [(r["rule"], r["column"], r["n_violations"]) for r in constraint_violations(new_cleaned).collect() if r["n_violations"]]
-    if bad:
-        raise ConstraintViolation(bad)
+    stop_on_violations(new_cleaned)
     fq = f"`{database}`.`{table}`"
-    staged = materialize(merged_rows(spark.table(fq), new_cleaned), "merge")
-    staged.select(*PUBLISHED_COLUMNS).write.insertInto(f"{database}.{table}", overwrite=True)
+    replace_content(spark, merged_rows(spark.table(fq), new_cleaned), database, table)
     return spark.table(fq)
 
 

@@ -344,7 +344,7 @@ FILE_ROW_COUNTS_SQL = f"""WITH lines AS (SELECT src_file, src_line, count(*) AS
 SELECT src_file, min(landed_at) AS landed_at, count(*) AS n_rows, sum(copies) - count(*) AS n_repeated,
   count(*) FILTER (WHERE smiles IS NULL OR smiles IN ({_TOKENS}) OR regexp_full_match(smiles, '{_WS}*')) AS n_blank_smiles,
   count(*) FILTER (WHERE ({_num('pic50')}) IS NULL) AS n_missing_pic50,
-  count(DISTINCT name) AS n_names
+  count(DISTINCT CASE WHEN name NOT IN ({_TOKENS}) THEN name END) AS n_names
 FROM lines GROUP BY src_file"""
 REPEATED_DELIVERIES_SQL = """SELECT src_file, src_line, count(*) AS n_copies, count(DISTINCT compound_rows) = 1 AS identical
 FROM compound_rows GROUP BY src_file, src_line HAVING count(*) >= 2"""

@@ -17,7 +17,7 @@ from compoundry.plans import analytics as A
 from compoundry.plans import reports as R
 from compoundry.plans.cleaning import Cleaning
 from compoundry.plans.data_quality import quarantine_bad_rows
-from compoundry.plans.publish import compound_summary_view_sql, load_check, potency_ranking_view_sql, publish
+from compoundry.plans.publish import compound_summary_view_sql, potency_ranking_view_sql, publish_valid
 from compoundry.schemas import CLEANED_SCHEMA
 from compoundry.sources.csv_files import land_raw_files, read_csv, write_csv
 
@@ -80,19 +80,13 @@ def refresh(
 ) -> DataFrame:
     """Land the raw files, clean them, publish the table and views, and verify the load.
 
-    Stops with ``MissingInput`` when there is no input and with
-    ``ConstraintViolation`` when the cleaned rows break a table rule; later
-    stages' outputs are then left as they were. Returns the published table.
+    Rows that break a table rule go to the rejects folder. Stops with ``MissingInput``
+    when there is no input; later stages' outputs are then left as they were. Returns
+    the published table.
     """
     land_raw_files(spark, input_root, zones.raw)
     cleaned = clean_stage(spark, spark.read.parquet(zones.raw), zones)
-    table = publish(spark, cleaned, database, "compounds", location, database_location=f"{zones.root}/warehouse")
-    checks = load_check(spark, database)
-    n = checks["load_count"].first()["n_rows"]
-    expected = cleaned.count()
-    if n != expected:
-        raise RuntimeError(f"load check failed: {n} rows published, {expected} cleaned")
-    return table
+    return publish_valid(spark, cleaned, f"{zones.root}/rejects", database, "compounds", location, database_location=f"{zones.root}/warehouse")
 
 
 def register_temp_views(spark: SparkSession, published: DataFrame) -> None:
