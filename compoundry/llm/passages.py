@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, table, text_buffer
+from compoundry.llm.frames import picked, slices, small_batches, table, text_buffer
 from compoundry.session import materialize
 
 GRAM = 12
@@ -333,7 +333,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 50
     schema = "bucket long, n int, size int, raw binary, doc binary, at binary, count binary, place binary"
     packed = src.mapInArrow(lambda b: dealt_suffixes(b, length, buckets), schema)
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
-    found = materialize(packed.mapInArrow(lambda b: sorted_buckets(b, length), "kind string, doc long, start int, end int, code long"), "spans")
+    with small_batches(docs.sparkSession):
+        found = materialize(packed.mapInArrow(lambda b: sorted_buckets(b, length), "kind string, doc long, start int, end int, code long"), "spans")
     open_ = found.where("kind = 'open'")
     least = open_.groupBy("code").agg(F.min("doc").alias("least"))
     late = open_.join(least, "code").where("doc > least")
