@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compoundry.llm.bpe import decoded, default_ranks, encoded, read_ranks
 from compoundry.llm.decontamination import contained_items
-from compoundry.llm.frames import table
+from compoundry.llm.frames import small_batches, table
 from compoundry.llm.passages import without_repeats
 from compoundry.llm.quality import scored_rows, trained
 from compoundry.llm.simhash import one_of_each_group
@@ -40,7 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     kept = left.withColumn("text", text).where("n_removed = 0 or trim(text) <> ''")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+    with small_batches(spark):  # texts and what is left of them are held side by side
+        return materialize(kept.select(*docs.columns), "cut-passages")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
