@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, table
+from compoundry.llm.frames import picked, slices, table, tidy
 
 CACHE_WORDS = 400_000
 NO_RANK = 1 << 40
@@ -225,7 +225,7 @@ def encoded(docs: DataFrame, id_col: str, text_col: str, ranks: dict[bytes, int]
             at = pa.array(at.astype(np.int32))
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.ListArray.from_arrays(at, ids), pa.ListArray.from_arrays(at, ends)], ["id", "ids", "ends"])
 
-    return src.mapInArrow(run, f"id {src.schema['id'].dataType.simpleString()}, ids array<int>, ends array<int>")
+    return src.mapInArrow(tidy(run), f"id {src.schema['id'].dataType.simpleString()}, ids array<int>, ends array<int>")
 
 
 def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -264,7 +264,7 @@ def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*b.columns, data.cast(pa.binary())], [*b.schema.names, "bytes"])
 
     kind = tokens.schema["id"].dataType.simpleString()
-    return tokens.mapInArrow(run, f"id {kind}, ids array<int>, ends array<int>, bytes binary")
+    return tokens.mapInArrow(tidy(run), f"id {kind}, ids array<int>, ends array<int>, bytes binary")
 
 
 def token_digests(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:

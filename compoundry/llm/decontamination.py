@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, table
+from compoundry.llm.frames import picked, slices, table, tidy
 
 WORD = re.compile(r"\w+")
 BLOCK_BYTES = 8 << 20
@@ -114,7 +114,7 @@ def contained_items(
                     out = [b.column("id").take(pa.array(row)), pa.array([names[k] for k in item], items_type), pa.array(n, pa.int32()), pa.array(both, pa.int32())]
                     yield pa.RecordBatch.from_arrays(out, ["id", "item", "shingles", "shared"])
 
-        return src.mapInArrow(run, schema)
+        return src.mapInArrow(tidy(run), schema)
 
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, small_batches, table, text_buffer
+from compoundry.llm.frames import give_back, picked, slices, small_batches, table, text_buffer, tidy
 from compoundry.session import materialize
 
 GRAM = 12
@@ -331,10 +331,10 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 50
     size = src.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(16, 4 * size // BUCKET_BYTES)
     schema = "bucket long, n int, size int, raw binary, doc binary, at binary, count binary, place binary"
-    packed = src.mapInArrow(lambda b: dealt_suffixes(b, length, buckets), schema)
+    packed = src.mapInArrow(tidy(lambda b: dealt_suffixes(b, length, buckets)), schema)
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
     with small_batches(docs.sparkSession):
-        found = materialize(packed.mapInArrow(lambda b: sorted_buckets(b, length), "kind string, doc long, start int, end int, code long"), "spans")
+        found = materialize(packed.mapInArrow(tidy(lambda b: sorted_buckets(b, length)), "kind string, doc long, start int, end int, code long"), "spans")
     open_ = found.where("kind = 'open'")
     least = open_.groupBy("code").agg(F.min("doc").alias("least"))
     late = open_.join(least, "code").where("doc > least")
@@ -356,11 +356,12 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 5
     spans = repeated_spans(docs, id_col, text_col, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("binary")
-    def small(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else zstandard.compress(bytes(t), 6))
+    def small(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(lambda t: None if t is None else zstandard.compress(bytes(t), 6))
+        give_back()
 
-    @F.pandas_udf("text binary, kept binary, n_removed long, n_spans long")
-    def left_over(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for t, found in zip(texts, spans):
             t = whole = None if t is None else zstandard.decompress(t)
@@ -384,6 +385,12 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 5
             out.append((whole, b"".join(kept), removed, runs))
         return pd.DataFrame(out, columns=["text", "kept", "n_removed", "n_spans"])
 
+    @F.pandas_udf("text binary, kept binary, n_removed long, n_spans long")
+    def left_over(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, spans in batches:
+            yield cut(texts, spans)
+        give_back()
+
     # Texts are the bulk of what the join moves, so they are compressed on the way.
     packed = plain.withColumn(text, small(F.col(text).cast("binary")))
     both = packed.join(spans, F.col(key) == F.col("doc"), "left").withColumn("left", left_over(F.col(text), "spans"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, table, without
+from compoundry.llm.frames import give_back, picked, slices, table, tidy, without
 
 #: Byte classes whose shares of the text are features.
 BYTE_CLASSES = {
@@ -169,7 +169,7 @@ def _with_features(docs: DataFrame, keep: str) -> DataFrame:
             rows = pa.FixedSizeListArray.from_arrays(x.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([b.column(keep), rows], [keep, "x"])
 
-    return docs.select(keep, "text").mapInArrow(measured, f"{keep} {docs.schema[keep].dataType.simpleString()}, x array<double>")
+    return docs.select(keep, "text").mapInArrow(tidy(measured), f"{keep} {docs.schema[keep].dataType.simpleString()}, x array<double>")
 
 
 def held_out(ids) -> F.Column:
@@ -205,6 +205,7 @@ def scored_rows(docs: DataFrame, model: AdditiveModel, text_col: str) -> DataFra
         for part in texts:
             x = np.array([features(bytes(t) if t is not None else b"") for t in part]).reshape(-1, len(FEATURES))
             yield pd.Series(model.score(x))
+        give_back()
 
     kept = without(docs, "score")
     return kept.withColumn("score", judged(F.col(f"`{text_col}`").cast("binary")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compoundry.llm.cells import cell_spans, dealt_into_cells, whole_cells
 from compoundry.llm.components import connected_components, merge_labels
-from compoundry.llm.frames import cut, picked, slices, table
+from compoundry.llm.frames import cut, picked, slices, table, tidy
 
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 PLANES_AT_ONCE = 8
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int, seed:
             prints = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", width, seed) for t in b.column("text")]
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(np.array(prints, np.uint64).view(np.int64))], ["id", "print"])
 
-    return src.mapInArrow(hashed, f"id {src.schema['id'].dataType.simpleString()}, print long")
+    return src.mapInArrow(tidy(hashed), f"id {src.schema['id'].dataType.simpleString()}, print long")
 
 
 def _exceeds(counters: list[np.ndarray], radius: int) -> np.ndarray:
@@ -124,7 +124,7 @@ def simhash_components(prints: DataFrame, radius: int, tile: int = 4096) -> Data
             more = labels != np.arange(len(own))
             yield pa.RecordBatch.from_arrays([pa.array(own[more]), pa.array(own[labels[more]])], ["a", "b"])
 
-    links = dealt_into_cells(rows, ["block", "bits"], "print", tile).mapInArrow(linked, "a long, b long")
+    links = dealt_into_cells(rows, ["block", "bits"], "print", tile).mapInArrow(tidy(linked), "a long, b long")
     roots = connected_components(links)
     return distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", F.coalesce("root", "print").alias("component")
