@@ -13,27 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table that is broadcast; above it the join shuffles and adaptive
-# execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a per-key lookup table onto rows, null-safe on ``keys``.
 
-    The lookup side is broadcast only after its row count is checked against
-    ``max_rows``; a larger one is joined with a shuffle.
+    Nothing runs here. Adaptive execution broadcasts the lookup side if its
+    measured bytes are few, and otherwise splits skewed partitions of the join.
     """
     renamed = small
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_k_{k}")
-    n = renamed.count()
-    side = F.broadcast(renamed) if n <= max_rows else renamed
     cond = None
     for k in keys:
-        term = big[k].eqNullSafe(side[f"_k_{k}"])
+        term = big[k].eqNullSafe(renamed[f"_k_{k}"])
         cond = term if cond is None else cond & term
-    joined = big.join(side, cond, how)
+    joined = big.join(renamed, cond, how)
     return joined.drop(*[f"_k_{k}" for k in keys])
 
 

@@ -35,8 +35,10 @@ def is_data_file(key: str = "object_key"):
 
 
 def attempts(log: DataFrame) -> DataFrame:
-    """The attempt log with verbatim repeated rows counted once (run_id identifies an attempt)."""
-    return log.dropDuplicates(["run_id"])
+    """One row per attempt (run_id): the one that tells how it ended, if there is one."""
+    ended = F.col("status") != STARTED
+    last = F.max(F.struct(ended.alias("ended"), "object_key", "started_at", "ended_at", "status")).alias("last")
+    return log.groupBy("run_id").agg(last).select("run_id", "last.object_key", "last.started_at", "last.ended_at", "last.status")
 
 
 def file_load_status(log: DataFrame) -> DataFrame:
@@ -124,10 +126,10 @@ def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _log_rows(keys: DataFrame, base: int, offset: int, started: datetime, ended: datetime | None, status: str) -> DataFrame:
-    """One attempt row per key; run ids are unique: base + 2 * key id + offset."""
+def _log_rows(keys: DataFrame, base: int, started: datetime, ended: datetime | None, status: str) -> DataFrame:
+    """One row per key for the attempt base + key id, so the rows of one attempt share its run id."""
     return keys.select(
-        (F.lit(base) + F.col("_key_id") * 2 + F.lit(offset)).cast("long").alias("run_id"),
+        (F.lit(base) + F.col("_key_id")).cast("long").alias("run_id"),
         F.col("src_file").alias("object_key"),
         F.lit(started).cast("timestamp").alias("started_at"),
         F.lit(ended).cast("timestamp").alias("ended_at"),
@@ -141,8 +143,9 @@ def incremental_load(spark: SparkSession, raw: DataFrame, log_dir: str, zone_dir
     For each pending file the log first gets a 'started' attempt; the file's
     rows are then written to ``zone_dir/src_file=<key>`` (replacing only that
     file's folder, so a rerun after a stop rewrites it instead of adding a
-    second copy), and only then is a 'done' attempt appended. A stop at any
-    point leaves the file pending, so the next run lands it exactly once.
+    second copy), and only then does the log say that the attempt is 'done'. If
+    writing fails, it says 'failed' and the error goes on to the caller. A stop at
+    any point leaves the file pending, so the next run lands it exactly once.
     Returns the rows landed by this run. The list of pending files stays a
     DataFrame; nothing per file passes through the driver.
     """
@@ -155,14 +158,13 @@ def incremental_load(spark: SparkSession, raw: DataFrame, log_dir: str, zone_dir
         return rows
     base = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
     now = datetime.now(timezone.utc)
-    _log_rows(keys, base, 0, now, None, STARTED).write.mode("append").parquet(log_dir)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file")
-        .parquet(zone_dir)
-    )
-    _log_rows(keys, base, 1, now, datetime.now(timezone.utc), DONE).write.mode("append").parquet(log_dir)
+    _log_rows(keys, base, now, None, STARTED).write.mode("append").parquet(log_dir)
+    try:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(zone_dir)
+    except Exception:
+        _log_rows(keys, base, now, datetime.now(timezone.utc), FAILED).write.mode("append").parquet(log_dir)
+        raise
+    _log_rows(keys, base, now, datetime.now(timezone.utc), DONE).write.mode("append").parquet(log_dir)
     landed = spark.read.parquet(zone_dir).join(keys.select("src_file"), "src_file", "left_semi")
     return landed.select(*ORDER_COLUMNS, *CSV_COLUMNS)
 

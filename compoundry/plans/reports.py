@@ -7,6 +7,7 @@ Spark's sketches for inputs too large to rank exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -288,20 +289,27 @@ def ligand_efficiency_by_target(cleaned: DataFrame) -> DataFrame:
 
 
 def approx_property_quantiles(cleaned: DataFrame, columns: Sequence[str] = SUMMARY_MEASURES, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p01, p25, p50, p75, p99 per measure (rank error about 1/accuracy)."""
-    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    aggs = []
+    """Approximate p01, p25, p50, p75, p99 per measure (rank error about 1/accuracy).
+
+    Each value is interpolated between its two neighbouring ranks, which matters when a
+    measure has few values. The ranks follow from the counts, so those come first.
+    """
+    probs = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+    counts = cleaned.agg(*[F.count(c).alias(c) for c in columns]).first()
+    aggs, entries = [], []
     for c in columns:
-        aggs += [F.count(c).cast("long").alias(f"n_{c}"), F.percentile_approx(c, probs, accuracy).alias(f"q_{c}")]
-    one = cleaned.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("property"), F.col(f"n_{c}").alias("n"),
-            *[F.col(f"q_{c}")[i].alias(name) for i, name in enumerate(["p01", "p25", "p50", "p75", "p99"])],
-        )
-        for c in columns
-    ]
-    return one.select(F.inline(F.array(*entries)))
+        n = counts[c]
+        places = [p * max(n - 1, 0) for p in probs.values()]
+        # The sketch answers share s with the value of rank ceil(s * n), counted from 1.
+        shares = [(rank + 0.5) / max(n, 1) for at in places for rank in (math.floor(at), math.ceil(at))]
+        aggs.append(F.percentile_approx(F.col(c).cast("double"), shares, accuracy).alias(f"q_{c}"))
+        q = F.col(f"q_{c}")
+        values = [
+            (q[2 * i] + (q[2 * i + 1] - q[2 * i]) * F.lit(at - math.floor(at))).alias(name)
+            for i, (name, at) in enumerate(zip(probs, places))
+        ]
+        entries.append(F.struct(F.lit(c).alias("property"), F.lit(n).cast("long").alias("n"), *values))
+    return cleaned.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
 def approx_outlier_fences(cleaned: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES, k: float = IQR_MULTIPLIER, accuracy: int = 100_000) -> DataFrame:
@@ -318,23 +326,15 @@ def approx_outlier_fences(cleaned: DataFrame, columns: Sequence[str] = OUTLIER_M
     )
 
 
-def approx_distinct_names(parsed: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+def approx_distinct_names(parsed: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Per target: exact row count and an estimate of the distinct non-null names.
 
-    A HyperLogLog sketch estimates every target; targets whose estimate is
-    below ``exact_below`` are counted exactly instead, from their own rows only,
-    since a sketch can be off by one on a handful of names. Large targets keep
-    the sketch (relative error about ``rsd``).
+    One HyperLogLog sketch of 2^``log2_buckets`` buckets per target, whatever its size;
+    the relative standard error is below 1% with the default.
     """
-    est = parsed.groupBy("target").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("name", rsd).cast("long").alias("_approx")
+    names = F.hll_sketch_estimate(F.hll_sketch_agg("name", log2_buckets))
+    return (
+        parsed.groupBy("target")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(names, F.lit(0)).cast("long").alias("approx_names"))
+        .orderBy(F.asc_nulls_last("target"))
     )
-    small = est.where(F.col("_approx") < exact_below).select("target")
-    small_rows = join_lookup(parsed.select("target", "name"), small, ["target"], how="left_semi")
-    exact = small_rows.where(F.col("name").isNotNull()).groupBy("target").agg(F.count_distinct("name").alias("_exact"))
-    out = join_lookup(est, exact, ["target"])
-    return out.select(
-        "target",
-        "n_rows",
-        F.when(F.col("_approx") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_approx")).cast("long").alias("approx_names"),
-    ).orderBy(F.asc_nulls_last("target"))

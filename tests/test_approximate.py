@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from compoundry import jobs
+from compoundry.plans.reports import approx_distinct_names, approx_property_quantiles
 
 
 def _exact(values, p):
@@ -40,3 +41,18 @@ def test_approx_distinct_names_within_five_percent(spark, data_dir):
         got = rows[key]["approx_names"]
         assert (got == 0) == (k == 0)
         assert abs(got - k) <= 0.05 * k
+
+
+def test_approx_quantiles_of_few_values_are_interpolated(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (10.0, None), (20.0, 3.0)], "a double, b double")
+    got = {r["property"]: r for r in approx_property_quantiles(df, ["a", "b"]).collect()}
+    assert (got["a"]["n"], got["a"]["p25"], got["a"]["p50"], got["a"]["p75"]) == (4, 1.75, 6.0, 12.5)
+    assert (got["b"]["n"], got["b"]["p01"], got["b"]["p99"]) == (1, 3.0, 3.0)
+    none = approx_property_quantiles(df.where("a > 99"), ["a"]).first()
+    assert none["n"] == 0 and none["p50"] is None
+
+
+def test_approx_distinct_names_of_few_and_no_names(spark):
+    df = spark.createDataFrame([("t", "a"), ("t", "a"), ("t", "b"), ("u", None), (None, "c")], "target string, name string")
+    got = {r["target"]: (r["n_rows"], r["approx_names"]) for r in approx_distinct_names(df).collect()}
+    assert got == {"t": (3, 2), "u": (1, 0), None: (1, 1)}

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compoundry.plans.cleaning import Cleaning
@@ -110,3 +111,20 @@ def test_incremental_load_lands_each_pending_line_once(spark):
     log = spark.read.parquet(log_dir)
     assert log.where("status = 'done'").count() == 4 and log.where("status = 'started'").count() == 3
     assert spark.read.parquet(zone).count() == 30
+
+
+def test_a_load_is_one_attempt_and_a_failed_write_is_logged(spark):
+    from compoundry.plans.loading import file_load_status, incremental_load
+
+    rows = _landed(spark, n_files=2, lines=3)
+    folder = tempfile.mkdtemp(prefix="load-")
+    log_dir, blocked = os.path.join(folder, "log"), os.path.join(folder, "blocked")
+    with open(blocked, "w") as f:  # a file where the zone's parent folder should be
+        f.write("x")
+    with pytest.raises(Exception):
+        incremental_load(spark, rows, log_dir, os.path.join(blocked, "raw"))
+    status = file_load_status(spark.read.parquet(log_dir)).collect()
+    assert [(r["n_attempts"], r["n_failed"], r["n_unfinished"], r["loaded"]) for r in status] == [(1, 1, 0, False)] * 2
+    assert incremental_load(spark, rows, log_dir, os.path.join(folder, "raw")).count() == 6
+    status = file_load_status(spark.read.parquet(log_dir)).collect()
+    assert [(r["n_attempts"], r["n_done"], r["n_failed"], r["n_unfinished"], r["last_status"]) for r in status] == [(2, 1, 1, 0, "done")] * 2
