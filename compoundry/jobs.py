@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from compoundry.plans import analytics as A
+from compoundry.plans import compounds as C
 from compoundry.plans import data_quality as Q
 from compoundry.plans import loading as L
 from compoundry.plans import reports as R
@@ -433,3 +434,37 @@ def publish_valid_compounds(spark: SparkSession, root: str) -> DataFrame:
 def lab_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per lab: files, lines, repeated deliveries, blank structures, missing potencies, unreadable cells, late files."""
     return Q.lab_quality(compound_rows(spark, root))
+
+
+# Single compounds -------------------------------------------------------------------
+
+
+def compound_master(spark: SparkSession, root: str) -> DataFrame:
+    return C.compound_master(compound_rows(spark, root))
+
+
+def compound_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of every compound's measurements, written to a table of their own."""
+    path = L.scratch_dir(spark, "compound-history")
+    C.compound_history(compound_rows(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def lead_frontier(spark: SparkSession, root: str) -> DataFrame:
+    return C.lead_frontier(cleaned(spark, root))
+
+
+def shared_structures(spark: SparkSession, root: str) -> DataFrame:
+    return C.shared_structures(cleaned(spark, root))
+
+
+def potency_by_protein(spark: SparkSession, root: str) -> DataFrame:
+    return C.potency_by_protein(A.validated(cleaned(spark, root)))
+
+
+def plate_control_check(spark: SparkSession, root: str) -> DataFrame:
+    return Q.plate_control_check(compound_rows(spark, root))
+
+
+def load_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return L.load_delay_by_day(compound_rows(spark, root), load_log(spark, root))

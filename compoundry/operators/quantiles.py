@@ -6,10 +6,9 @@ aggregation buffer, which cannot spill. Here the work is split instead:
 1. ``groupBy(group, column, value).count()`` collapses repeated values with a
    map-side partial aggregate, so a hot group or a hot value costs one row per
    map task, not one row per input row;
-2. a window over the distinct values of each (group, column), ordered by value,
-   turns counts into cumulative ranks (the window operator sorts and spills);
-   a group with more distinct values than one task should hold is ranked across
-   range partitions of a global sort instead, with per-partition offsets;
+2. each group's range of values is cut into pieces; running sums over the pieces'
+   sizes tell which pieces hold a requested position, and only the values of
+   those are ranked, each piece by itself, so no task ranks a whole group;
 3. each requested position p*(n-1) is located in its rank interval and the two
    neighbouring values are interpolated linearly: lo + (hi - lo) * frac.
 
@@ -24,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from compoundry.operators.grouping import join_lookup
+
 
 def long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), name_col: str = "column") -> DataFrame:
     """Unpivot ``columns`` into (group..., name_col, value) rows; nulls are dropped."""
@@ -41,50 +42,11 @@ def value_counts(long_df: DataFrame, keys: Sequence[str], value: str = "value")
     return long_df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("weight"))
 
 
-# Groups with at most this many distinct values are ranked in one window partition;
-# wider groups are ranked across range partitions.
-MAX_GROUP_VALUES = 1_000_000
-
-
-def _ranked_in_groups(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Cumulative ranks with one window partition per group (its distinct values, sorted and spilled)."""
-    whole = Window.partitionBy(*keys)
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        counts.withColumn("_end", F.sum(weight).over(running))
-        .withColumn("_n", F.sum(weight).over(whole))
-        .withColumn("_start", F.col("_end") - F.col(weight))
-    )
-
-
-def _ranked_across_ranges(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Cumulative ranks for groups too wide for one task.
-
-    The distinct values are sorted globally (range partitions hold contiguous
-    (group, value) ranges) and written once with their sort position. Each
-    range partition then ranks its own slice of each group, and the weight of
-    the group's earlier partitions, a table of one row per (partition, group),
-    is added as an offset.
-    """
-    from compoundry.operators.grouping import join_lookup
-    from compoundry.session import materialize
-
-    tagged = materialize(counts.orderBy(*keys, value).withColumn("_id", F.monotonically_increasing_id()), "quantile-ranges")
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_id"), 33))
-    per_part = tagged.groupBy("_part", *keys).agg(F.sum(weight).alias("_w"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.select(
-        "_part", *keys,
-        F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_base"),
-        F.sum("_w").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    running = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = join_lookup(tagged.withColumn("_run", F.sum(weight).over(running)), per_part, ["_part", *keys])
-    return (
-        ranked.withColumn("_end", F.col("_base") + F.col("_run"))
-        .withColumn("_start", F.col("_end") - F.col(weight))
-        .drop("_run", "_base", "_id", "_part")
-    )
+def _piece(value: str) -> Column:
+    """A whole number that never falls as ``value`` grows, with 256 steps for each doubling."""
+    v = F.col(value)
+    steps = F.floor(F.least(F.log2(F.abs(v)), F.lit(1025.0)) * 256).cast("int") + F.lit(1100 * 256)
+    return F.when(v == 0, F.lit(0)).when(v < 0, -steps).otherwise(steps)
 
 
 def quantiles_from_counts(
@@ -94,20 +56,28 @@ def quantiles_from_counts(
     names: Sequence[str],
     value: str = "value",
     weight: str = "weight",
-    max_group_values: int | None = MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Exact quantiles from a (keys..., value, weight) table of distinct values.
 
-    Returns (keys..., n, <names>...). A group with no values is absent. When
-    ``max_group_values`` is given, the widest group is measured first and groups
-    wider than that are ranked across range partitions instead of in one task.
+    Returns (keys..., n, <names>...). A group with no values is absent.
     """
-    wide = False
-    # No group can be wider than the whole table of distinct values, which is cheap to count.
-    if max_group_values is not None and counts.count() > max_group_values:
-        widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).agg(F.max("_k")).first()[0]
-        wide = (widest or 0) > max_group_values
-    ranked = (_ranked_across_ranges if wide else _ranked_in_groups)(counts, keys, value, weight)
+    pieces = counts.withColumn("_piece", _piece(value))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy(*keys, "_piece").agg(F.sum(weight).alias("_size")).select(
+        *keys, "_piece", "_size",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_base"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    wanted = F.lit(False)
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
+        wanted |= (F.col("_base") <= F.ceil(pos)) & (F.floor(pos) < F.col("_base") + F.col("_size"))
+    running = Window.partitionBy(*keys, "_piece").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        join_lookup(pieces, sizes.where(wanted), [*keys, "_piece"], "inner")
+        .withColumn("_end", F.col("_base") + F.sum(weight).over(running))
+        .withColumn("_start", F.col("_end") - F.col(weight))
+    )
     aggs: list[Column] = [F.first("_n").alias("n")]
     for p, name in zip(probs, names):
         pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
@@ -133,7 +103,6 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     group_cols: Sequence[str] = (),
     name_col: str = "column",
-    max_group_values: int | None = MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Exact quantiles of each of ``columns`` per group, as (group..., name_col, n, q...) rows.
 
@@ -142,4 +111,4 @@ def exact_quantiles(
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     keys = [*group_cols, name_col]
     counts = value_counts(long_values(df, columns, group_cols, name_col), keys)
-    return quantiles_from_counts(counts, keys, probs, names, max_group_values=max_group_values)
+    return quantiles_from_counts(counts, keys, probs, names)

@@ -22,8 +22,11 @@ from compoundry.functions.parsing import (
     strip_ws,
 )
 from compoundry.operators.dedup import first_positions
-from compoundry.plans.cleaning import parse_raw
+from compoundry.operators.grouping import join_lookup
+from compoundry.operators.quantiles import exact_quantiles
+from compoundry.plans.cleaning import iqr_fences, parse_raw
 from compoundry.schemas import CSV_COLUMNS, ORDER_COLUMNS, RAW_MEASURES, RAW_TEXT_COLUMNS
+from compoundry.session import materialize
 
 _ORDER = list(ORDER_COLUMNS)
 
@@ -273,3 +276,27 @@ def lab_quality(raw: DataFrame, late_days: int = 3) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("lab"))
     )
+
+
+CONTROL_PREFIX = "CTRL-"
+
+
+def plate_control_check(raw: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per file: how far its control compounds read from their usual potency, and whether that is out of line.
+
+    A control's usual potency is its median over all files. ``deviation`` is the median of a
+    file's differences from it; ``off`` marks files outside the interquartile fences of all
+    files' deviations. Files without control readings have a null deviation and ``off``.
+    """
+    lines = parsed_lines(raw)
+    control = F.coalesce(F.col("name").startswith(CONTROL_PREFIX) & F.col("pIC50").isNotNull(), F.lit(False))
+    controls = lines.where(control).select("src_file", "name", "pIC50")
+    usual = exact_quantiles(controls, ["pIC50"], [0.5], ["usual"], ["name"]).select("name", "usual")
+    apart = join_lookup(controls, usual, ["name"]).select("src_file", (F.col("pIC50") - F.col("usual")).alias("apart"))
+    deviation = exact_quantiles(apart, ["apart"], [0.5], ["deviation"], ["src_file"]).select("src_file", "deviation")
+    files = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(control).alias("n_controls"))
+    files = materialize(files.join(deviation, "src_file", "left"), "control-check")
+    quartiles = exact_quantiles(files, ["deviation"], [0.25, 0.75], ["q1", "q3"]).first()
+    low, high = iqr_fences(quartiles["q1"], quartiles["q3"]) if quartiles else (0.0, 0.0)
+    off = (F.col("deviation") < F.lit(low - tolerance)) | (F.col("deviation") > F.lit(high + tolerance))
+    return files.select("src_file", "n_lines", "n_controls", "deviation", off.cast("int").alias("off"))

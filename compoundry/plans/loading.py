@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from compoundry.operators.quantiles import exact_quantiles
 from compoundry.plans.publish import published_rows, replace_content, stop_on_violations
 from compoundry.schemas import CLEANED_COLUMNS, CSV_COLUMNS, ORDER_COLUMNS, PUBLISHED_COLUMNS
 from compoundry.session import checkpoint_root, materialize
@@ -232,3 +233,29 @@ def merge_into_published(
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's side outputs."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def load_delay_by_day(raw: DataFrame, log: DataFrame) -> DataFrame:
+    """Per landing day (UTC): files landed, loaded and tried again, with the median and longest wait in seconds.
+
+    A file waits from its first landed line to the end of its earliest finished attempt.
+    """
+    files = raw.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
+    attempts = log.groupBy(F.col("object_key").alias("src_file")).agg(
+        F.min(F.when(F.col("status") == "done", F.col("ended_at"))).alias("loaded_at"), F.count_distinct("run_id").alias("runs")
+    )
+    waits = files.join(attempts, "src_file", "left").select(
+        F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int")).alias("landing_day"),
+        ((F.unix_micros("loaded_at") - F.unix_micros("landed_at")) / F.lit(1e6)).alias("delay"),
+        "runs",
+    )
+    days = waits.groupBy("landing_day").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count("delay").alias("n_loaded"),
+        F.count_if(F.col("runs") >= 2).alias("n_retried"),
+        F.max("delay").alias("max_delay_s"),
+    )
+    median = exact_quantiles(waits, ["delay"], [0.5], ["median_delay_s"], ["landing_day"]).select("landing_day", "median_delay_s")
+    return days.join(median, "landing_day", "left").select(
+        "landing_day", "n_files", "n_loaded", "n_retried", "median_delay_s", "max_delay_s"
+    )

@@ -18,8 +18,8 @@ def _lerp_quantile(values, p):
     return s[lo] if f == 0 else s[lo] + (s[hi] - s[lo]) * f
 
 
-@pytest.mark.parametrize("partitions,max_group_values", [(1, None), (5, None), (5, 0)])
-def test_exact_quantiles_match_brute_force(spark, partitions, max_group_values):
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_exact_quantiles_match_brute_force(spark, partitions):
     rng = np.random.default_rng(7)
     n = 3000
     groups = rng.choice(["hot", "b", "c", None], size=n, p=[0.7, 0.15, 0.1, 0.05])
@@ -28,7 +28,7 @@ def test_exact_quantiles_match_brute_force(spark, partitions, max_group_values):
     pdf = pd.DataFrame({"g": groups, "v": values})
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "g string, v double").repartition(partitions)
     got = exact_quantiles(
-        df, ["v"], [0.25, 0.5, 0.75, 0.01], ["q1", "med", "q3", "p01"], group_cols=["g"], max_group_values=max_group_values
+        df, ["v"], [0.25, 0.5, 0.75, 0.01], ["q1", "med", "q3", "p01"], group_cols=["g"]
     ).collect()
     assert len(got) == 4
     for r in got:
