@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, table
+from compoundry.llm.frames import picked, slices, table, tidy
 from compoundry.llm.url_rules import host_and_path
 from compoundry.session import materialize
 
@@ -21,6 +22,7 @@ TAG = re.compile(
 )
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+DIGITS = re.compile(r"\d+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {t: re.compile(rf"</{t}\b", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp")}
 BLOCKS = set(
@@ -30,7 +32,7 @@ BLOCKS = set(
 #: An element that the start of another one of its kind ends, up to the nearest container.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "menu", "dl", "table", "select", "article", "section", "div", "body"}
-#: Elements, and words in class, id or role, that mark what is not the article.
+#: Elements, and words in class, id or role, that mark what is not the article, unless it holds the article.
 ASIDE_TAGS = set("nav header footer aside form menu button select dialog head search svg canvas object audio video label input".split())
 ASIDE_WORDS = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
@@ -39,41 +41,70 @@ ASIDE_WORDS = set(
 )
 
 
-class Node:
-    __slots__ = ("tag", "name", "aside", "kids", "up")
+class Open(NamedTuple):
+    """An open element: its place among the block elements, its innermost mark, and whether it lies in an article."""
 
-    def __init__(self, tag: str, attributes: str, up: Node | None):
-        self.tag, self.up, self.kids = tag, up, []
-        named = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if "=" in attributes else ""
-        self.name = f"{tag} {named}" if named else tag
-        self.aside = tag in ASIDE_TAGS or bool(named) and any(w.lower() in ASIDE_WORDS for w in WORDS.findall(named))
+    tag: str
+    path: int
+    mark: int
+    article: bool
 
-    def text(self) -> str:
-        """The node's own text, without that of the elements in it."""
-        return " ".join(" ".join(k for k in self.kids if type(k) is str).split())
 
+class Block(NamedTuple):
+    """Text between two block boundaries, in pieces (mark, text)."""
+
+    path: int
+    article: bool
+    pieces: list[tuple[int, str]]
+
+    def slots(self) -> Iterator[tuple[int, str]]:
+        """(mark, text) of the block's text under each mark, white space evened out."""
+        own: dict[int, list[str]] = {}
+        for mark, text in self.pieces:
+            own.setdefault(mark, []).append(text)
+        for mark, texts in own.items():
+            if text := " ".join("".join(texts).split()):
+                yield mark, text
+
+
+def parsed(html: str) -> tuple[list[Block], list[int]]:
+    """The blocks of a page in order, and for each mark the one around it.
+
+    A mark is an element that by its tag or names is not the article; 0 stands for none.
+    Unclosed and stray tags are mended; scripts, styles and comments are left out.
+    """
+    stack, opened, marks = [Open("html", 0, 0, False)], Counter(), [0]
+    blocks, pieces, at = [], [], 0
+
+    def end_block() -> None:
+        nonlocal pieces
+        if pieces:
+            blocks.append(Block(stack[-1].path, stack[-1].article, pieces))
+            pieces = []
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            if stack[-1].tag in BLOCKS:
+                end_block()
+            opened[stack.pop().tag] -= 1
 
-def parsed(html: str) -> Node:
-    """The element tree of a page, unclosed and stray tags mended; scripts, styles and comments are left out."""
-    top = here = Node("html", "", None)
-    at = 0
     while True:
         m = TAG.search(html, at)
-        if (text := html[at : m.start() if m else len(html)]) and not text.isspace():
-            here.kids.append(unescape(text))
-        elif text:
-            here.kids.append(" ")
+        if text := html[at : m.start() if m else len(html)]:
+            pieces.append((stack[-1].mark, " " if text.isspace() else unescape(text)))
         if not m:
-            return top
+            end_block()
+            return blocks, marks
         at = m.end()
         if not m[2]:
             continue
         tag = m[2].lower()
         if m[1]:
-            node = here
-            while node.up and node.tag != tag:
-                node = node.up
-            here = node.up if node.up else here
+            if opened[tag]:
+                depth = len(stack) - 1
+                while stack[depth].tag != tag:
+                    depth -= 1
+                close(depth)
             continue
         if tag in RAW:
             end = RAW[tag].search(html, at)
@@ -81,221 +112,140 @@ def parsed(html: str) -> Node:
             continue
         if tag in ("html", "body"):
             continue
+        if tag == "br":
+            pieces.append((stack[-1].mark, " "))
+            continue
         ends = {"p"} if tag in BLOCKS else set()
         ends |= ENDED_BY.get(tag, set())
-        node = here
-        while ends and node.up:
-            if node.tag in ends:
-                here = node.up
-                ends = ends - {"p"} if node.tag == "p" else ends
-            elif node.tag in CONTAINERS:
-                break
-            node = node.up
-        new = Node(tag, m[3], here)
-        here.kids.append(new)
+        if any(opened[t] for t in ends):
+            depth = len(stack)
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag in ends:
+                    depth = i
+                    ends = ends - {"p"} if stack[i].tag == "p" else ends
+                elif stack[i].tag in CONTAINERS:
+                    break
+            close(depth)
+        up = stack[-1]
+        path, mark, article = up.path, up.mark, up.article
+        named = " ".join(a or b or c for a, b, c in NAMED.findall(m[3])) if "=" in m[3] else ""
+        words = {w.lower() for w in WORDS.findall(named)} & ASIDE_WORDS if named else set()
+        if tag in ("article", "main"):
+            article = article or not words or not mark
+        elif (words | ({tag} & ASIDE_TAGS)) - ({"header"} if article else set()):
+            marks.append(mark)
+            mark = len(marks) - 1
+        if tag in BLOCKS:
+            end_block()
+            path = xxhash.xxh64_intdigest(f"{tag} {DIGITS.sub('0', named)}", path)
         if tag not in VOID and not m[3].endswith("/>"):
-            here = new
-
-
-# A wrapper node is [name, pages it was on, digest of its own text or "" if that varies, children].
-
-
-def outline(node: Node) -> list:
-    """The tree as a wrapper of one page; neighbours of one name are one repeated node."""
-    kids: list[list] = []
-    for k in node.kids:
-        if type(k) is not str:
-            own = outline(k)
-            if kids and kids[-1][0] == own[0]:
-                kids[-1] = united(kids[-1], own, 1)
-            else:
-                kids.append(own)
-    text = node.text()
-    return [node.name, 1, xxhash.xxh64_hexdigest(text) if text else "-", kids]
-
-
-def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most nodes that two lists of children can have in common in order, and which children pair up."""
-    if [x[0] for x in a] == [x[0] for x in b] and len({x[0] for x in a}) == len(a):
-        return len(a), [(i, i) for i in range(len(a))]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a, 1):
-        for j, y in enumerate(b, 1):
-            both = best[i - 1][j - 1] + 1 + matching(x[3], y[3])[0] if x[0] == y[0] else 0
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], both)
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return best[-1][-1], pairs[::-1]
-
-
-def united(a: list, b: list, pages: int | None = None) -> list:
-    """Two wrappers of one name aligned: counts add up, text that differs varies, unmatched children stay."""
-    kids, i, j = [], 0, 0
-    for p, q in [*matching(a[3], b[3])[1], (len(a[3]), len(b[3]))]:
-        kids += a[3][i:p] + b[3][j:q]
-        if p < len(a[3]):
-            kids.append(united(a[3][p], b[3][q], pages))
-        i, j = p + 1, q + 1
-    return [a[0], pages or a[1] + b[1], a[2] if a[2] == b[2] else "", kids]
-
-
-def pruned(wrapper: list, least: float = 0.05) -> list:
-    """Without nodes on fewer than ``least`` of the pages; these can't be template, and would pile up."""
-    limit = wrapper[1] * least
-    keep = lambda n: [*n[:3], [keep(k) for k in n[3] if k[1] >= limit]]
-    return keep(wrapper)
-
-
-def constant(node: Node, wrapper: list, pages: int, found: set[int]) -> set[int]:
-    """Ids of the page's nodes whose text is template: the same on at least half of the host's pages that were aligned, and on every one with the node."""
-    groups: list[tuple[list, list[Node]]] = []
-    for k in node.kids:
-        if type(k) is not str:
-            own = outline(k) if len(wrapper[3]) > 1 else [k.name, 1, "", []]
-            if groups and groups[-1][0][0] == own[0]:
-                groups[-1][1].append(k)
-            else:
-                groups.append((own, [k]))
-    for i, j in matching([g for g, _ in groups], wrapper[3])[1]:
-        slot = wrapper[3][j]
-        for k in groups[i][1]:
-            if slot[2] not in ("", "-") and 2 * slot[1] >= pages:
-                found.add(id(k))
-            constant(k, slot, pages, found)
-    return found
-
-
-def _blocks(node: Node, template: set[int], out: list[list[str]]) -> None:
-    for k in node.kids:
-        if type(k) is str:
-            if id(node) not in template:
-                out[-1].append(k)
-        elif k.tag == "br":
-            out[-1].append(" ")
-        elif not k.aside:
-            if k.tag in BLOCKS:
-                out.append([])
-            _blocks(k, template, out)
-            if k.tag in BLOCKS:
-                out.append([])
-
-
-def _size(node: Node, template: set[int]) -> int:
-    if node.aside:
-        return 0
-    return sum((len(k) if id(node) not in template else 0) if type(k) is str else _size(k, template) for k in node.kids)
-
-
-def _region(top: Node, template: set[int]) -> Node:
-    """The element that holds the article: the fullest ``article`` or ``main``, else the smallest one with most of the varying text."""
-    for tag in ("article", "main"):
-        found, open_ = [], [top]
-        while open_:
-            node = open_.pop()
-            if node.tag == tag:
-                found.append(node)
-            elif not node.aside:
-                open_ += [k for k in node.kids if type(k) is not str]
-        if found := [n for n in found if _size(n, template)]:
-            return max(reversed(found), key=lambda n: _size(n, template))
-    node, all_ = top, _size(top, template)
-    while inner := [k for k in node.kids if type(k) is not str and k.tag in CONTAINERS and _size(k, template) > 0.8 * all_]:
-        node = inner[0]
-    return node
-
-
-def main_text(html: str | None, wrapper: list | None = None, least_pages: int = 10) -> str:
-    """The article's blocks, one to a line; a wrapper of fewer than ``least_pages`` pages proves no template."""
-    top = parsed(html or "")
-    template = constant(top, wrapper, wrapper[1], set()) if wrapper and wrapper[1] >= least_pages else set()
-    out: list[list[str]] = [[]]
-    _blocks(_region(top, template), template, out)
-    return "\n".join(t for b in out if (t := " ".join("".join(b).split())))
-
-
-def wrappers(pages: DataFrame, most_hosts: int = 2000) -> DataFrame:
-    """(host, wrapper) from all ``pages`` (host, html); wrappers are unions of the hosts' aligned trees.
-
-    Pages are aligned where they lie, and only the small unions are exchanged, so a host with
-    very many pages is no heavier than another.
+            stack.append(Open(tag, path, mark, article))
+            opened[tag] += 1
+
+
+def slot_key(path: int, text: str) -> int:
+    """Names a text at its place in the page, as a signed long."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), path) - (1 << 63)
+
+
+def holders(slots: list[tuple[int, bool, int]], marks: list[int]) -> set[int]:
+    """Marks that stay, from (mark, in an article, length) of a page's varying texts: those around the article.
+
+    Such an element holds most of the text. If there is an article outside, it must hold or lie in one too.
+    """
+    sizes, articles = [0] * len(marks), [0] * len(marks)
+    for mark, article, n in slots:
+        sizes[mark] += n
+        articles[mark] += n * article
+    outside = articles[0]
+    for k in range(len(marks) - 1, 0, -1):
+        sizes[marks[k]] += sizes[k]
+        articles[marks[k]] += articles[k]
+    kept = {0}
+    for k in range(1, len(marks)):
+        if marks[k] in kept and 2 * sizes[k] > sizes[0] and (articles[k] or not outside):
+            kept.add(k)
+    return kept
+
+
+def main_text(html: str | None, template: set[int] | frozenset[int] = frozenset()) -> str:
+    """The page's blocks, one to a line, without texts whose ``slot_key`` is in ``template`` and without marked elements beside or in the article."""
+    blocks, marks = parsed(html or "")
+    varying = [{m: len(t) for m, t in b.slots() if slot_key(b.path, t) not in template} for b in blocks]
+    kept = holders([(m, b.article, n) for b, own in zip(blocks, varying) for m, n in own.items()], marks)
+    lines = ("".join(t if m in own else " " for m, t in b.pieces if m in kept) for b, own in zip(blocks, varying))
+    return "\n".join(t for line in lines if (t := " ".join(line.split())))
+
+
+def page_slots(html: str | None) -> list[tuple[int, int | None, int]]:
+    """(path, key, page) for each text of a page, and with a null key for each path.
+
+    ``page`` tells pages apart by their three longest other texts, digits aside, so copies
+    of one article count as one page even if a date, a counter or an advert differs.
     """
+    blocks, marks = parsed(html or "")
+    slots = [(b, m, t) for b in blocks for m, t in b.slots()]
+    kept = holders([(m, b.article, len(t)) for b, m, t in slots], marks)
+    longest = sorted({DIGITS.sub("", t) for _, m, t in slots if m in kept}, key=lambda t: (-len(t), t))[:4]
+    name = lambda texts: xxhash.xxh64_intdigest("\n".join(texts[:3]).encode("utf-8", "replace")) - (1 << 63)
+    others = {t: name([x for x in longest if x != t]) for t in longest}
+    page, out = name(longest), set()
+    for b, _, t in slots:
+        path = b.path - (1 << 63)
+        out.add((path, None, page))
+        out.add((path, slot_key(b.path, t), others.get(DIGITS.sub("", t), page)))
+    return list(out)
+
+
+def templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
+    """(host, template) from all ``pages`` (host, html): the keys of texts that pages of a host have in common.
+
+    A text is template if it is at the same place on two or more different pages, and on at
+    least ``share`` of the host's pages that have this place. The rule is the same for every
+    host size. Counts are sums over hashes, so a host with very many pages is no heavier than another.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "html"):
+            found = [page_slots(h) for h in b.column("html").to_pylist()]
+            rows = pa.array([i for i, own in enumerate(found) for _ in own], pa.int64())
+            columns = list(zip(*[s for own in found for s in own])) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([b.column("host").take(rows), *[pa.array(c, pa.int64()) for c in columns]], ["host", "path", "key", "page"])
 
-    def aligned(batches: Iterator[pa.RecordBatch], column: str, read) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list] = {}
-
-        def out() -> pa.RecordBatch:
-            rows = [json.dumps(w) for w in known.values()]
-            return pa.RecordBatch.from_arrays([pa.array(list(known), pa.string()), pa.array(rows, pa.string())], ["host", "wrapper"])
-
-        for b in slices(batches, column):
-            for host, value in zip(b.column("host").to_pylist(), b.column(column).to_pylist()):
-                own = read(value)
-                known[host] = pruned(united(known[host], own)) if host in known else own
-            if len(known) > most_hosts:
-                yield out()
-                known.clear()
-        if known:
-            yield out()
-
-    schema = "host string, wrapper string"
-    parts = pages.mapInArrow(lambda b: aligned(b, "html", lambda h: outline(parsed(h or ""))), schema)
-    parts = parts.repartition("host").sortWithinPartitions("host")
-    # Sorted by host, each host's parts follow each other, so one wrapper is open at a time.
-    return parts.mapInArrow(lambda b: _one_by_one(b), schema)
-
-
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    host, wrapper, done = None, None, []
-    schema = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
-    for b in batches:
-        for name, value in zip(b.column("host").to_pylist(), b.column("wrapper").to_pylist()):
-            own = json.loads(value)
-            if wrapper is not None and name == host:
-                wrapper = pruned(united(wrapper, own))
-                continue
-            if wrapper is not None:
-                done.append({"host": host, "wrapper": json.dumps(wrapper)})
-            host, wrapper = name, own
-        yield pa.RecordBatch.from_pylist(done, schema)
-        done = []
-    if wrapper is not None:
-        yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": json.dumps(wrapper)}], schema)
+    slots = pages.mapInArrow(tidy(run), "host string, path long, key long, page long")
+    counts = materialize(slots.groupBy("host", "path", "key").agg(F.count_distinct("page").alias("n")).where("n > 1"), "page-slots")
+    places = counts.where("key is null").select("host", "path", F.col("n").alias("of"))
+    common = counts.where("key is not null").join(places, ["host", "path"], "left").where(F.col("n") >= share * F.coalesce("of", F.lit(1)))
+    return common.groupBy("host").agg(F.sort_array(F.collect_set("key")).alias("template"))
 
 
 def extracted(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
     """(id, url, text) of every row of ``pages``: the main text, empty if there is none.
 
-    The trees of all pages of a host are aligned by simple tree matching. Text that stays the
-    same from page to page is template and goes, as do menus, headers, footers, sidebars,
-    notices, adverts, forms and reader comments, known by their elements and names. What
-    varies in the article's element is its text: character references decoded, white space
-    inside a block one space, blocks joined by a line feed. Null and empty pages have empty
-    text; a null address counts as one more host; repeated rows and null ids come back as
-    given; other columns are ignored.
+    The pages of a host are aligned by the place of each text among the named block elements.
+    Text that stays the same from page to page is template and goes. So do menus, headers,
+    footers, sidebars, notices, adverts, forms and reader comments, known by their elements
+    and names, unless they hold the article. All other text stays, in page order: character
+    references decoded, white space inside a block one space, blocks joined by a line feed.
+    Null and empty pages have empty text; null addresses count as one more host; repeated rows
+    and null ids come back as given; other columns are ignored.
     """
-    src = picked(pages, id=id_col, url=url_col, html=html_col).withColumn("host", host_and_path(F.col("url"))[0])
-    known = materialize(wrappers(src.select("host", "html")), "wrappers")
-    both = src.join(known, "host", "left").select("id", "url", "html", "wrapper")
+    src = picked(pages, id=id_col, url=url_col, html=html_col).withColumn("host", F.coalesce(host_and_path(F.col("url"))[0], F.lit("")))
+    known = materialize(templates(src.select("host", "html")), "templates")
+    both = src.join(known, "host", "left").select("id", "url", "html", "template")
     kind = src.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, wrapper = None, None
+        last, template = None, frozenset()
         for b in slices(batches, "html"):
             texts = []
-            for html, own in zip(b.column("html").to_pylist(), b.column("wrapper").to_pylist()):
-                if own != last:
-                    last, wrapper = own, json.loads(own) if own else None
-                texts.append(main_text(html, wrapper))
+            for html, own in zip(b.column("html").to_pylist(), b.column("template")):
+                if last is None or not own.equals(last):
+                    last, template = own, frozenset(own.as_py() or ())
+                texts.append(main_text(html, template))
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    return both.mapInArrow(run, f"id {kind}, url string, text string")
+    return both.mapInArrow(tidy(run), f"id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
