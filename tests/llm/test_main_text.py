@@ -34,3 +34,10 @@ def texts(spark):
 )
 def test_marked_wrappers_around_the_article_stay(page):
     assert main_text(page.format(f"<p>{story(1)}</p>")) == story(1)
+
+
+def test_all_articles_and_the_lead_stay_in_page_order():
+    many = "".join(f"<article><p>{story(k)}</p></article>" for k in range(4))
+    assert main_text(f"<nav>Home</nav>{many}") == "\n".join(story(k) for k in range(4))
+    body = "".join(f"<p>{story(k)}</p>" for k in range(20))
+    assert main_text(f"<h1>Title</h1><p>Lead</p><div>{body}</div>").split("\n") == ["Title", "Lead", *[story(k) for k in range(20)]]
