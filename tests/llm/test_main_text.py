@@ -41,3 +41,15 @@ def test_all_articles_and_the_lead_stay_in_page_order():
     assert main_text(f"<nav>Home</nav>{many}") == "\n".join(story(k) for k in range(4))
     body = "".join(f"<p>{story(k)}</p>" for k in range(20))
     assert main_text(f"<h1>Title</h1><p>Lead</p><div>{body}</div>").split("\n") == ["Title", "Lead", *[story(k) for k in range(20)]]
+
+
+def test_new_layouts_odd_pages_and_copies_on_large_hosts(texts):
+    old = [f"<div class=a>Old notice.</div><p>{story(k)}</p>" for k in range(60)]
+    old[7] = old[7].replace("Old notice.", "Another notice.")
+    new = [f"<div class=b><p>New notice.</p></div><p>{story(k)}</p>" for k in range(60, 80)]
+    copies = [f"<h1>Title</h1><p>{story(5)}</p><div>Seen {k} times</div>" for k in range(12)]
+    got = texts([("a.example", h) for h in old + new] + [("b.example", h) for h in copies])
+    expected = [story(k) for k in range(80)]
+    expected[7] = f"Another notice.\n{expected[7]}"
+    assert got[:80] == expected
+    assert got[80:] == [f"Title\n{story(5)}\nSeen {k} times" for k in range(12)]
