@@ -53,3 +53,10 @@ def test_new_layouts_odd_pages_and_copies_on_large_hosts(texts):
     expected[7] = f"Another notice.\n{expected[7]}"
     assert got[:80] == expected
     assert got[80:] == [f"Title\n{story(5)}\nSeen {k} times" for k in range(12)]
+
+
+@pytest.mark.parametrize("n", [2, 3, 9])
+def test_small_hosts_lose_unmarked_boilerplate(texts, n):
+    page = "<div><a>Home</a> <a>News</a></div><h1>{}</h1><p>{}</p><p>{}</p><div>All rights reserved by the makers of this page.</div>"
+    got = texts([("c.example", page.format(WORDS[k], story(k), story(k, 1))) for k in range(n)])
+    assert got == [f"{WORDS[k]}\n{story(k)}\n{story(k, 1)}" for k in range(n)]
