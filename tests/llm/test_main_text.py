@@ -60,3 +60,8 @@ def test_small_hosts_lose_unmarked_boilerplate(texts, n):
     page = "<div><a>Home</a> <a>News</a></div><h1>{}</h1><p>{}</p><p>{}</p><div>All rights reserved by the makers of this page.</div>"
     got = texts([("c.example", page.format(WORDS[k], story(k), story(k, 1))) for k in range(n)])
     assert got == [f"{WORDS[k]}\n{story(k)}\n{story(k, 1)}" for k in range(n)]
+
+
+def test_thousands_of_unclosed_elements(texts):
+    deep = "<div>" + "<font><span class=menu>x</span><span>y" * 5000 + "<div>" * 5000 + story(1)
+    assert texts([("d.example", deep), ("d.example", f"<p>{story(2)}</p>")]) == ["y" * 5000 + "\n" + story(1), story(2)]
