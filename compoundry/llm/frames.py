@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.session import checkpoint_root
+from compoundry.session import checkpoint_root, materialize
 
 SLICE_BYTES = 2 << 20
 
@@ -38,6 +38,15 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def keyed(df: DataFrame) -> DataFrame:
+    """``df`` written with a key of its own for each row: its columns as c0, c1 and so on, then ``row_key``.
+
+    Being written, the keys stay the same however often the table is read.
+    """
+    plain = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    return materialize(plain.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and read from the shared checkpoint folder from then on.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compoundry.llm.cells import cell_spans, dealt_into_cells, whole_cells
 from compoundry.llm.components import connected_components, merge_labels
-from compoundry.llm.frames import cut, picked, slices, table, tidy
+from compoundry.llm.frames import cut, keyed, picked, slices, table, tidy
 
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 PLANES_AT_ONCE = 8
@@ -157,14 +157,14 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, width: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:
     """``docs`` (all columns), one row of each near-duplicate group: that of the smallest id.
 
-    Of repeated rows with that id one stays. A group without any id keeps one row.
+    Of several rows with that id one stays. Rows are told apart by a key of their own, so rows of
+    different groups all stay if their ids are equal or null; ids go before null.
     """
-    found = near_duplicates(docs, id_col, text_col, width, radius, seed)
-    same = F.col("id").eqNullSafe(F.col("component_id"))
-    chosen = cut(found.where(same).groupBy("id").agg(F.count("*").alias("copies")))
-    names = docs.columns
-    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
-    both = plain.join(chosen, plain[f"c{names.index(id_col)}"].eqNullSafe(chosen["id"]))
-    once = both.where("copies = 1").select(*plain.columns)
-    again = both.where("copies > 1").select(*plain.columns).dropDuplicates([f"c{names.index(id_col)}"])
-    return once.union(again).toDF(*names)
+    rows = keyed(docs)
+    own = F.col(f"c{docs.columns.index(id_col)}")
+    order = F.struct(own.isNull().alias("none"), own.alias("id"), F.col("row_key").alias("row_key"))
+    texts = rows.select(order.alias("id"), F.col(f"c{docs.columns.index(text_col)}").alias("text"))
+    prints = cut(fingerprints(texts, "id", "text", width, seed))
+    first = prints.groupBy("print").agg(F.min("id").alias("least"))
+    chosen = first.join(simhash_components(prints, radius), "print").groupBy("component").agg(F.min("least").alias("least"))
+    return rows.join(cut(chosen.select("least.row_key")), "row_key", "left_semi").drop("row_key").toDF(*docs.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compoundry.llm.bpe import decoded, default_ranks, encoded, read_ranks
 from compoundry.llm.decontamination import contained_items
-from compoundry.llm.frames import small_batches, table
+from compoundry.llm.frames import keyed, small_batches, table
 from compoundry.llm.passages import without_repeats
 from compoundry.llm.quality import scored_rows, trained
 from compoundry.llm.simhash import one_of_each_group
@@ -46,8 +46,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contained_items(docs, "doc_id", "text", table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return docs.join(materialize(leaks.select(F.col("id").alias("doc_id")).distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    leaks = contained_items(rows, "row_key", f"c{docs.columns.index('text')}", table(spark, sf_dir, "benchmark"), "item_id", "text")
+    found = materialize(leaks.select(F.col("id").alias("row_key")).distinct(), "leaks")
+    return rows.join(found, "row_key", "left_anti").drop("row_key").toDF(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

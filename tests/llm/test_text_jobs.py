@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from compoundry.llm import bpe, decontamination, embeddings, passages, quality, sharding, simhash, training_order, url_rules
 from compoundry.llm.components import connected_components
 
@@ -267,3 +268,16 @@ def test_empty_tables(spark, docs):
     assert not bpe.decoded(bpe.encoded(none, "doc_id", "text", ranks), ranks).count()
     assert not decontamination.contained_items(docs, "doc_id", "text", none, "doc_id", "text").count()
     assert not embeddings.cosine_links(spark.createDataFrame([], "vec_id long, embedding array<float>"), "vec_id", "embedding").count()
+
+
+def test_rows_without_an_id_or_with_equal_ids_keep_their_own_texts(spark, tmp_path):
+    texts = [" ".join(random.Random(k).choices(WORDS, k=60)) for k in range(7)]
+    ids = [None, None, None, 4, 4, 9, None]
+    rows = [*zip(ids, texts), (None, texts[0]), (4, texts[3]), (2, texts[5]), (None, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = [*zip(ids[:5], texts), (2, texts[5]), (None, texts[6])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(expected)
+    spark.createDataFrame([(1, texts[1][:200]), (2, texts[4][:200])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert Counter(tuple(r) for r in clean.collect()) == Counter(r for r in expected if r[1] not in (texts[1], texts[4]))
