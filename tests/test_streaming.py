@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,17 @@ def test_a_load_is_one_attempt_and_a_failed_write_is_logged(spark):
     assert incremental_load(spark, rows, log_dir, os.path.join(folder, "raw")).count() == 6
     status = file_load_status(spark.read.parquet(log_dir)).collect()
     assert [(r["n_attempts"], r["n_done"], r["n_failed"], r["n_unfinished"], r["last_status"]) for r in status] == [(2, 1, 1, 0, "done")] * 2
+
+
+def test_file_status_follows_attempts_from_start_to_end(spark):
+    folder = tempfile.mkdtemp()
+    t = [datetime(2024, 1, 1, h, tzinfo=timezone.utc) for h in range(6)]
+    files = [
+        [(1, "a", t[0], None, "started"), (2, "b", t[0], None, "started"), (2, "b", t[0], t[1], "failed")],
+        [(1, "a", t[0], t[1], "done"), (1, "a", t[0], t[1], "done"), (3, "b", t[2], None, "started")],
+        [(3, "b", t[2], t[3], "done"), (4, "c", t[4], None, "started"), (1, "a", t[0], None, "started")],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, S.LOG_SCHEMA).coalesce(1).write.parquet(f"{folder}/log/part-{i}")
+    got = S.stream_file_status(spark, f"{folder}/log", S.StreamPaths(f"{folder}/out")).collect()
+    assert [tuple(r) for r in got] == [("a", 1, True, "done"), ("b", 2, True, "done"), ("c", 1, False, "started")]
