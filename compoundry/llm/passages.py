@@ -341,7 +341,32 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 50
     return found.where("kind = 'span'").select("doc", "start", "end").union(late.select("doc", "start", "end"))
 
 
-def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 50) -> DataFrame:
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans (start, end), with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for a, b in spans:
+        if out and a <= out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
+def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans without the characters of UTF-8 ``text`` that they only hold a part of."""
+    inside = lambda k: k < len(text) and text[k] & 0xC0 == 0x80
+    out = []
+    for a, b in spans:
+        while inside(a):
+            a += 1
+        while inside(b):
+            b -= 1
+        if a < b:
+            out.append((a, b))
+    return out
+
+
+def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 50, characters: bool = False) -> DataFrame:
     """``docs`` (all columns) with ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``length`` bytes around it also stands in a document with a
@@ -349,6 +374,9 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 5
     documents. So the first holder of a passage keeps it. Null and empty texts keep no bytes
     and lose none; rows with a null id are left as they are; repeated rows with one id are
     treated alike. Columns already called like a result are replaced.
+
+    With ``characters`` a character of which only some bytes repeat stays whole, so that what
+    is kept is valid text.
     """
     names = [c for c in docs.columns if c.lower() not in ("kept", "n_removed", "n_spans")]
     plain = picked(docs, **{f"c{i}": c for i, c in enumerate(names)})
@@ -369,20 +397,12 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = 5
             if found is None or not len(found):
                 out.append((whole, t, 0, 0))
                 continue
-            edges = sorted((s["start"], s["end"]) for s in found)
-            kept, at, removed, runs, end = [], 0, 0, 0, -1
-            for a, b in edges:
-                if a > end:
-                    runs += 1
-                    kept.append(t[at:a])
-                    removed += b - a
-                    end = b
-                elif b > end:
-                    removed += b - end
-                    end = b
-                at = max(at, end)
-            kept.append(t[at:])
-            out.append((whole, b"".join(kept), removed, runs))
+            runs = joined_spans(sorted((s["start"], s["end"]) for s in found))
+            if characters:
+                runs = whole_characters(t, runs)
+            edges = [0, *[e for run in runs for e in run], len(t)]
+            kept = b"".join(t[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((whole, kept, len(t) - len(kept), len(runs)))
         return pd.DataFrame(out, columns=["text", "kept", "n_removed", "n_spans"])
 
     @F.pandas_udf("text binary, kept binary, n_removed long, n_spans long")

@@ -23,7 +23,7 @@ MIN_QUALITY = 0.3
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null texts are scored as empty, repeated rows each for itself."""
     model = trained(docs, table(spark, sf_dir, "labels"), "doc_id", "text", "quality")
     return scored_rows(docs, model, "text").where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
 
@@ -34,14 +34,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; documents with nothing left go."""
-    left = without_repeats(docs, "doc_id", "text", 50)
-    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    kept = left.withColumn("text", text).where("n_removed = 0 or trim(text) <> ''")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    """Documents without passages that an earlier one holds; documents with nothing left go.
+
+    Earlier is the smaller id. Where ids are null or repeat, every row gets a key of its own and
+    the keys decide, so no row gets the cuts of another one. Characters stay whole.
+    """
+    text, names = f"c{docs.columns.index('text')}", docs.columns
+    ids = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if ids["rows"] == ids["ids"]:
+        rows, key = docs.toDF(*[f"c{i}" for i in range(len(names))]), f"c{names.index('doc_id')}"
+    else:
+        rows, key = keyed(docs), "row_key"
+    left = without_repeats(rows, key, text, 50, characters=True)
+    kept = left.withColumn(text, F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col(text))).where(f"n_removed = 0 or trim({text}) <> ''")
+    if "n_chars" in names:
+        n = f"c{names.index('n_chars')}"
+        kept = kept.withColumn(n, F.when(F.col("n_removed") > 0, F.char_length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col(n)))
     with small_batches(spark):  # texts and what is left of them are held side by side
-        return materialize(kept.select(*docs.columns), "cut-passages")
+        return materialize(kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)]), "cut-passages")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +63,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with whether they decode to its text."""
+    """Token ids of every document and a digest of the text they decode to; null texts have no tokens, repeated rows stay."""
     ranks = read_ranks(default_ranks())
     both = decoded(encoded(docs, "doc_id", "text", ranks), ranks)
     return both.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids", F.sha2("bytes", 256).alias("text_sha256"))
