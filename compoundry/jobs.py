@@ -345,8 +345,7 @@ def publish_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned table over files already loaded vs over all landed files."""
     raw = compound_rows(spark, root)
     old = Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table
-    new = Cleaning(raw).table
-    return L.publish_diff(old, new)
+    return L.publish_diff(old, cleaned(spark, root))
 
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
@@ -359,13 +358,14 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_new_batches(spark: SparkSession, root: str) -> DataFrame:
     """Publish the loaded files' valid rows, then merge in those of all files; rule-breaking rows go to a rejects table."""
-    from compoundry.plans.publish import publish_valid, without_rejects
+    from compoundry.plans import change_sets
+    from compoundry.plans.publish import without_rejects
 
-    raw = compound_rows(spark, root)
     db, rejects = f"compoundry_merge_{uuid.uuid4().hex[:12]}", L.scratch_dir(spark, "publish-rejects")
-    loaded = Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table
-    publish_valid(spark, loaded, rejects, db, "compounds", database_location=L.scratch_dir(spark, "warehouse"))
-    return L.merge_into_published(spark, without_rejects(Cleaning(raw).table, rejects), db, "compounds")
+    loaded = Cleaning(L.rows_of_done_files(compound_rows(spark, root), load_log(spark, root))).table
+    change_sets.create(spark, db, "compounds", L.scratch_dir(spark, "warehouse"))
+    change_sets.merge(spark, without_rejects(loaded, rejects), db, "compounds")
+    return change_sets.merge(spark, without_rejects(cleaned(spark, root), rejects), db, "compounds")
 
 
 # Publishing, CSV round trip, SQL over the views, analysis stage ----------------

@@ -69,3 +69,17 @@ def number_with_sizes(tagged: DataFrame, sizes: dict[int, int], out_col: str = "
 def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str = "row_number") -> DataFrame:
     """Number rows 1..n in the order of ``order_cols`` (which should be unique)."""
     return number_tagged(sort_and_tag(df, order_cols), out_col)
+
+
+def earlier_sums(sizes: DataFrame, order_cols: Sequence[str], size_col: str, out_col: str) -> DataFrame:
+    """``sizes`` with the sum of ``size_col`` over all rows before each, in the order of ``order_cols``.
+
+    Rows are summed inside each sort partition, and the partitions' totals among each other, so
+    no task sees all rows.
+    """
+    tagged = sort_and_tag(sizes, order_cols, "sizes").withColumn("_part", F.shiftright(F.col(_SEQ), _LOW_BITS))
+    inside = Window.partitionBy("_part").orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, -1)
+    parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_part").agg(F.sum(size_col).alias("_total")).select("_part", F.coalesce(F.sum("_total").over(parts), F.lit(0)).alias("_offset"))
+    summed = tagged.withColumn("_before", F.coalesce(F.sum(size_col).over(inside), F.lit(0))).join(totals, "_part")
+    return summed.select(*sizes.columns, (F.col("_offset") + F.col("_before")).alias(out_col))

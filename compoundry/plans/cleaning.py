@@ -137,8 +137,80 @@ def iqr_fences(q1: float | None, q3: float | None, k: float = IQR_MULTIPLIER) ->
     return (q1 - k * iqr, q3 + k * iqr)
 
 
+STATISTICS_DDL = "kind string, key string, n long, a double, b double"
+
+
+def measure_counts(rows: DataFrame, measures: Sequence[str], weight: str = "1") -> DataFrame:
+    """(column, value, weight): how often each measure has each value, null included; a row counts ``weight`` times."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"), F.expr(weight).cast("long").alias("weight")) for c in measures])
+    return rows.select(F.inline(pairs)).groupBy("column", "value").agg(F.sum("weight").alias("weight"))
+
+
+def measure_statistics(counts: DataFrame, flagged: Sequence[str]) -> DataFrame:
+    """Median, null count and, for the ``flagged`` measures, quartiles after imputation, from ``measure_counts``; a few rows."""
+    present = counts.where(F.col("value").isNotNull())
+    nulls = counts.where(F.col("value").isNull()).select("column", F.col("weight").alias("nulls"))
+    med = quantiles_from_counts(present, ["column"], [0.5], ["median"])
+    # Imputed values = the present values plus one copy of the median per null.
+    fills = med.join(nulls, "column").where(F.col("median").isNotNull()).select(
+        "column", F.col("median").alias("value"), F.col("nulls").alias("weight")
+    )
+    imputed = (
+        present.unionByName(fills)
+        .where(F.col("column").isin(*flagged))
+        .groupBy("column", "value")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    quart = quantiles_from_counts(imputed, ["column"], [0.25, 0.75], ["q1", "q3"])
+    none = F.lit(None).cast("double")
+    rows = (
+        med.select(F.lit("median"), "column", "n", "median", none)
+        .unionAll(nulls.select(F.lit("nulls"), "column", "nulls", none, none))
+        .unionAll(quart.select(F.lit("quartiles"), "column", "n", "q1", "q3"))
+    )
+    return rows.toDF(*[f.split()[0] for f in STATISTICS_DDL.split(", ")])
+
+
 @dataclass
-class Cleaning:
+class MeasureStatistics:
+    """Medians, quartiles and fences, looked up in collected rows of ``measure_statistics``."""
+
+    _statistics: list
+    measures: Sequence[str] = RAW_MEASURES
+    flagged: Sequence[str] = OUTLIER_MEASURES
+
+    def _of(self, kind: str) -> list:
+        return [r for r in self._statistics if r["kind"] == kind]
+
+    @cached_property
+    def medians(self) -> dict[str, float | None]:
+        """Exact median of each raw measure over the survivors (None for an all-null column)."""
+        got = {r["key"]: r["a"] for r in self._of("median")}
+        return {c: got.get(c) for c in self.measures}
+
+    @cached_property
+    def imputed_quartiles(self) -> dict[str, tuple[int, float | None, float | None]]:
+        """(n, q1, q3) of each flagged measure after imputation."""
+        got = {normalized_name(r["key"]): (r["n"], r["a"], r["b"]) for r in self._of("quartiles")}
+        return {c: got.get(c, (0, None, None)) for c in self.flagged}
+
+    @cached_property
+    def fences(self) -> dict[str, tuple[float, float] | None]:
+        return {c: iqr_fences(q1, q3) for c, (_, q1, q3) in self.imputed_quartiles.items()}
+
+    def completed(self, survivors: DataFrame) -> DataFrame:
+        """The surviving rows with missing measures filled, names normalised, scores, classes and outlier flags."""
+        filled = fill_nulls(survivors, self.medians)
+        return add_scores(normalize_names(filled)).withColumns(outlier_flags(self.fences))
+
+
+def stamped(numbered: DataFrame, number: str) -> DataFrame:
+    """The cleaned columns, with the record id made from the column ``number``."""
+    out = numbered.withColumns({"record_id": F.format_string(RECORD_ID_FORMAT, F.col(number)), "data_quality": F.lit(VALIDATED)})
+    return out.select(*CLEANED_COLUMNS)
+
+
+class Cleaning(MeasureStatistics):
     """One cleaning run over landed rows, with the statistics it used.
 
     ``table`` is the cleaned DataFrame. The statistics are computed on first
@@ -148,9 +220,8 @@ class Cleaning:
     of rows, whatever the data size.
     """
 
-    raw: DataFrame
-    measures: Sequence[str] = RAW_MEASURES
-    flagged: Sequence[str] = OUTLIER_MEASURES
+    def __init__(self, raw: DataFrame, measures: Sequence[str] = RAW_MEASURES, flagged: Sequence[str] = OUTLIER_MEASURES):
+        self.raw, self.measures, self.flagged = raw, measures, flagged
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -166,39 +237,11 @@ class Cleaning:
     @cached_property
     def _statistics(self) -> list:
         surv = self.survivors
-        pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in self.measures])
         # One row per distinct (measure, value): small, written once and read by every statistic below.
-        counts = materialize(
-            surv.select(F.inline(pairs)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("weight")),
-            "value-counts",
-        )
-        present = counts.where(F.col("value").isNotNull())
-        nulls = counts.where(F.col("value").isNull()).select("column", F.col("weight").alias("nulls"))
-        med = quantiles_from_counts(present, ["column"], [0.5], ["median"])
-        flagged_raw = [c for c in self.measures if normalized_name(c) in self.flagged]
-        # Imputed values = the present values plus one copy of the median per null.
-        fills = med.join(nulls, "column").where(F.col("median").isNotNull()).select(
-            "column", F.col("median").alias("value"), F.col("nulls").alias("weight")
-        )
-        imputed = (
-            present.unionByName(fills)
-            .where(F.col("column").isin(*flagged_raw))
-            .groupBy("column", "value")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        quart = quantiles_from_counts(imputed, ["column"], [0.25, 0.75], ["q1", "q3"])
-        sizes = partition_sizes(surv)
-        shape = "kind string, key string, n long, a double, b double"
-        rows = (
-            med.select(F.lit("median"), "column", "n", "median", F.lit(None).cast("double"))
-            .unionAll(nulls.select(F.lit("nulls"), "column", "nulls", F.lit(None).cast("double"), F.lit(None).cast("double")))
-            .unionAll(quart.select(F.lit("quartiles"), "column", "n", "q1", "q3"))
-            .unionAll(sizes.select(F.lit("part"), F.col("part").cast("string"), "size", F.lit(None).cast("double"), F.lit(None).cast("double")))
-        )
-        return rows.toDF(*[f.split()[0] for f in shape.split(", ")]).collect()
-
-    def _of(self, kind: str) -> list:
-        return [r for r in self._statistics if r["kind"] == kind]
+        counts = materialize(measure_counts(surv, self.measures), "value-counts")
+        none = F.lit(None).cast("double")
+        sizes = partition_sizes(surv).select(F.lit("part"), F.col("part").cast("string"), "size", none, none)
+        return measure_statistics(counts, [c for c in self.measures if normalized_name(c) in self.flagged]).unionAll(sizes).collect()
 
     @cached_property
     def partition_sizes(self) -> dict[int, int]:
@@ -209,36 +252,10 @@ class Cleaning:
         got = {r["key"]: r["n"] for r in self._of("nulls")}
         return {"_rows": sum(self.partition_sizes.values()), **{c: got.get(c, 0) for c in self.measures}}
 
-    @cached_property
-    def medians(self) -> dict[str, float | None]:
-        """Exact median of each raw measure over the survivors (None for an all-null column)."""
-        got = {r["key"]: r["a"] for r in self._of("median")}
-        return {c: got.get(c) for c in self.measures}
-
-    @cached_property
-    def imputed_quartiles(self) -> dict[str, tuple[int, float | None, float | None]]:
-        """(n, q1, q3) of each flagged measure after imputation."""
-        got = {normalized_name(r["key"]): (r["n"], r["a"], r["b"]) for r in self._of("quartiles")}
-        return {c: got.get(c, (0, None, None)) for c in self.flagged}
-
-    @cached_property
-    def fences(self) -> dict[str, tuple[float, float] | None]:
-        return {c: iqr_fences(q1, q3) for c, (_, q1, q3) in self.imputed_quartiles.items()}
-
     @cached_property
     def table(self) -> DataFrame:
         """The 21-column cleaned table."""
-        filled = fill_nulls(self.survivors, self.medians)
-        named = normalize_names(filled)
-        scored = add_scores(named).withColumns(outlier_flags(self.fences))
-        numbered = number_with_sizes(scored, self.partition_sizes, "_n")
-        out = numbered.withColumns(
-            {
-                "record_id": F.format_string(RECORD_ID_FORMAT, F.col("_n")),
-                "data_quality": F.lit(VALIDATED),
-            }
-        )
-        return out.select(*CLEANED_COLUMNS)
+        return stamped(number_with_sizes(self.completed(self.survivors), self.partition_sizes, "_n"), "_n")
 
     def stages(self) -> dict[str, int]:
         """Row counts of each stage: input lines, after dedup, after validation."""

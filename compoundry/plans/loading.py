@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from compoundry.operators.quantiles import exact_quantiles
-from compoundry.plans.publish import published_rows, replace_content, stop_on_violations
-from compoundry.schemas import CLEANED_COLUMNS, CSV_COLUMNS, ORDER_COLUMNS, PUBLISHED_COLUMNS
+from compoundry.schemas import CLEANED_COLUMNS, CSV_COLUMNS, ORDER_COLUMNS
 from compoundry.session import checkpoint_root, materialize
 
 DONE, FAILED, STARTED = "done", "failed", "started"
@@ -202,34 +201,6 @@ def publish_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return out.where(F.col("change").isNotNull())
 
 
-def merged_rows(previous: DataFrame, new_cleaned: DataFrame, merge_time: datetime | None = None) -> DataFrame:
-    """New published rows; a row equal in all 21 columns to the previous row of its record_id keeps its load time."""
-    t = merge_time or datetime.now(timezone.utc)
-    new = published_rows(new_cleaned, t)
-    cols = [c for c in PUBLISHED_COLUMNS if c != "load_timestamp"]
-    prev = previous.select(*[F.col(c).alias(f"p_{c}") for c in cols], F.col("load_timestamp").alias("p_ts"))
-    j = new.join(prev, new["record_id"] == prev["p_record_id"], "left")
-    same = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"p_{c}"))
-        same = term if same is None else same & term
-    ts = F.when(F.col("p_record_id").isNotNull() & same, F.col("p_ts")).otherwise(F.col("load_timestamp"))
-    return j.select(*cols, ts.alias("load_timestamp"))
-
-
-def merge_into_published(
-    spark: SparkSession, new_cleaned: DataFrame, database: str = "compoundry", table: str = "compounds"
-) -> DataFrame:
-    """Bring the published table up to date in one step, keeping load times of unchanged rows.
-
-    Constraints are checked first; on a violation nothing is written.
-    """
-    stop_on_violations(new_cleaned)
-    fq = f"`{database}`.`{table}`"
-    replace_content(spark, merged_rows(spark.table(fq), new_cleaned), database, table)
-    return spark.table(fq)
-
-
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's side outputs."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")

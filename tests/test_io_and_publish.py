@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from compoundry.plans.loading import merge_into_published
 from compoundry.plans.publish import ConstraintViolation, publish
 from compoundry.schemas import CLEANED_COLUMNS, CLEANED_SCHEMA
 from compoundry.sources.csv_files import MissingInput, land_raw_files, read_csv, write_csv
@@ -88,11 +87,6 @@ def test_publish_checks_constraints_then_replaces(spark):
         publish(spark, bad, db, "compounds", loc)
     assert spark.table(f"{db}.compounds").count() == 3  # left as it was
 
-    changed = good.withColumn("pic50", F.when(F.col("name") == "b", F.lit(9.9)).otherwise(F.col("pic50")))
-    merged = {r["name"]: r["load_timestamp"] for r in merge_into_published(spark, changed, db, "compounds").collect()}
-    assert merged["a"] == merged["c"] == t0.replace(tzinfo=None)
-    assert merged["b"] != t0.replace(tzinfo=None)
-
 
 def test_views_match_the_dataframe_queries(spark, data_dir):
     from compoundry import jobs
