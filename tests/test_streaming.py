@@ -96,6 +96,24 @@ def test_landing_stream_restarts_without_repeats(spark):
     assert S.stream_landing(spark, os.path.join(src, "again"), S.StreamPaths(paths.root)).count() == 5
 
 
+def test_landing_takes_any_file_name_and_reads_only_the_ledger_of_earlier_batches(spark, monkeypatch):
+    src, paths = tempfile.mkdtemp(prefix="landing-src-"), S.StreamPaths(tempfile.mkdtemp(prefix="landing-"))
+    names = ["plate[1].csv", "a{b,c}.csv", "star*.csv", "what?.csv", "50% +.csv", "starting.csv"]
+    for name in names[:3]:
+        _csv(os.path.join(src, name), [f"{name[0]},C,7,,,,,,,T"])
+    assert S.stream_landing(spark, src, paths, files_per_batch=2).count() == 3
+    for name in names[3:]:
+        _csv(os.path.join(src, name), [f"{name[0]},C,7,,,,,,,T"])
+    read = []
+    whole = S.read_batches
+    monkeypatch.setattr(S, "read_batches", lambda spark, root, schema: read.append(root) or whole(spark, root, schema))
+    got = [(r["src_file"], r["src_line"]) for r in S.stream_landing(spark, src, paths, files_per_batch=2).collect()]
+    assert sorted(got) == sorted((name, 1) for name in names)
+    assert set(read) == {paths.out("landed-keys")}
+    folders = [f for f in os.listdir(paths.out("raw")) if f.startswith("batch_id=")]
+    assert 3 <= len(folders) <= 4  # files of a batch lie together
+
+
 def test_incremental_load_lands_each_pending_line_once(spark):
     from compoundry.plans.loading import incremental_load
 
