@@ -136,8 +136,10 @@ def record_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_compounds(spark: SparkSession, root: str) -> DataFrame:
-    """The 21-column cleaned compound table."""
-    return cleaned(spark, root)
+    """The 21-column cleaned table, read back from the cleaned zone, where a local copy, the audit and the quality report are written too."""
+    from compoundry.plans.refresh import Zones, clean_stage
+
+    return clean_stage(spark, cleaning(spark, root), Zones(L.scratch_dir(spark, "cleaned-zone")))
 
 
 # Reports over the cleaned table --------------------------------------------
@@ -236,11 +238,20 @@ def quality_metrics_short(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compound_summary(spark: SparkSession, root: str) -> DataFrame:
-    return A.compound_summary(cleaned(spark, root))
+    """The view ``compound_summary`` over the published rows, registered anew."""
+    return _view(spark, root, "compound_summary")
 
 
 def potency_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return A.potency_ranking(cleaned(spark, root))
+    """The view ``potency_ranking`` over the published rows, registered anew."""
+    return _view(spark, root, "potency_ranking")
+
+
+def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from compoundry.plans.refresh import register_temp_views
+
+    register_temp_views(spark, published_rows(cleaned(spark, root)))
+    return spark.table(name)
 
 
 def targets_by_size(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +314,10 @@ def name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quarantine_bad_rows(compound_rows(spark, root))
+    """Every landed row that cleaning removes, with the reason, written to a table of its own."""
+    path = L.scratch_dir(spark, "cleaned-quarantine")
+    Q.quarantine_bad_rows(compound_rows(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def unparseable_values(spark: SparkSession, root: str) -> DataFrame:

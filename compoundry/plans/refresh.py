@@ -49,12 +49,11 @@ class Zones:
         return f"{self.root}/cleaned_quarantine"
 
 
-def clean_stage(spark: SparkSession, raw: DataFrame, zones: Zones) -> DataFrame:
-    """Clean landed rows; write the cleaned zone, the local copy, the quality report and the quarantine.
+def clean_stage(spark: SparkSession, run: Cleaning, zones: Zones) -> DataFrame:
+    """Write what a cleaning run leaves behind: the cleaned zone, the local copy, the quality report and the quarantine.
 
     Returns the cleaned table read back from the cleaned zone.
     """
-    run = Cleaning(raw)
     cleaned = run.table
     write_csv(cleaned, zones.cleaned)
     # The local copy is taken from the written zone, not recomputed.
@@ -67,7 +66,7 @@ def clean_stage(spark: SparkSession, raw: DataFrame, zones: Zones) -> DataFrame:
     }
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{zones.reports}/{name}")
-    quarantine_bad_rows(raw).write.mode("overwrite").parquet(zones.quarantine)
+    quarantine_bad_rows(run.raw).write.mode("overwrite").parquet(zones.quarantine)
     return read_csv(spark, zones.cleaned, CLEANED_SCHEMA)
 
 
@@ -85,7 +84,7 @@ def refresh(
     the published table.
     """
     land_raw_files(spark, input_root, zones.raw)
-    cleaned = clean_stage(spark, spark.read.parquet(zones.raw), zones)
+    cleaned = clean_stage(spark, Cleaning(spark.read.parquet(zones.raw)), zones)
     return publish_valid(spark, cleaned, f"{zones.root}/rejects", database, "compounds", location, database_location=f"{zones.root}/warehouse")
 
 

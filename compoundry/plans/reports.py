@@ -313,13 +313,8 @@ def approx_property_quantiles(cleaned: DataFrame, columns: Sequence[str] = SUMMA
 
 
 def approx_outlier_fences(cleaned: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES, k: float = IQR_MULTIPLIER, accuracy: int = 100_000) -> DataFrame:
-    """Interquartile fences from approximate quartiles (rank error about 1/accuracy)."""
-    one = cleaned.agg(*[F.percentile_approx(c, [0.25, 0.75], accuracy).alias(f"q_{c}") for c in columns])
-    entries = [
-        F.struct(F.lit(c).alias("column"), F.col(f"q_{c}")[0].alias("q1"), F.col(f"q_{c}")[1].alias("q3"))
-        for c in columns
-    ]
-    q = one.select(F.inline(F.array(*entries)))
+    """Interquartile fences from approximate quartiles (rank error about 1/accuracy), interpolated like exact ones."""
+    q = approx_property_quantiles(cleaned, columns, accuracy).select(F.col("property").alias("column"), F.col("p25").alias("q1"), F.col("p75").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "column", "q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"), (F.col("q3") + F.lit(k) * iqr).alias("upper_fence")
