@@ -30,7 +30,7 @@ def judged(pages: DataFrame, id_col: str, url_col: str, rules: DataFrame, defaul
     longest rule text wins; at equal length the longer host, then ``block``. Every distinct
     address is expanded into its host suffixes joined with its path prefixes; these meet the
     rules on the first digits of their SHA-256, and the full digests confirm. Only path
-    lengths that some rule has are expanded. Without a rule the verdict is ``default``. A null
+    lengths and numbers of host labels that some rule has are expanded. Without a rule the verdict is ``default``. A null
     address, or one without ``://``, has empty host and path and meets no rule with a
     host; repeated rows and null ids come back as given; other columns are ignored.
     """
@@ -41,12 +41,13 @@ def judged(pages: DataFrame, id_col: str, url_col: str, rules: DataFrame, defaul
         F.struct(F.length(F.concat("host", "path")), F.length("host"), (F.col("verdict") == "block"), F.concat("host", "path"), "verdict").alias("rank"),
         F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest"),
         F.length("path").alias("size"),
+        F.size(F.split("host", r"\.")).alias("labels"),
     )
     host, path = host_and_path(F.col("url"))
     urls = src.select("url").distinct().select("url", host.alias("host"), path.alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    sizes = known.agg(F.array_sort(F.collect_set("size")).alias("sizes"))
+    sizes = known.agg(F.array_sort(F.collect_set("size")).alias("sizes"), F.array_sort(F.collect_set("labels")).alias("labels"))
+    own_labels = F.length("host") - F.length(F.replace("host", F.lit("."), F.lit(""))) + 1
+    suffixes = F.transform(F.filter("labels", lambda n: n <= own_labels), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     prefixes = F.transform(F.filter("sizes", lambda n: n <= F.length("path")), lambda n: F.substring("path", F.lit(1), n))
     expressions = (
         urls.join(F.broadcast(sizes))

@@ -195,6 +195,7 @@ def test_url_rules(spark):
         "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "http://b.org/fr/é": ("b.org", "/fr/é", "org/fr/", "allow"),
         "http://b.org/fr?x=://a.net/": ("b.org", "/fr", None, "allow"),
+        "http://" + "a." * 60_000 + "net/x": ("a." * 60_000 + "net", "/x", "net/", "block"),
         "no address": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
