@@ -1,4 +1,4 @@
-"""Main text of web pages by wrapper induction over the pages of a host."""
+"""Main text of web pages by wrapper induction: trees of the pages of a host are aligned by simple tree matching."""
 
 from __future__ import annotations
 
@@ -6,21 +6,23 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compoundry.llm.frames import picked, slices, table, tidy
+from compoundry.llm.frames import picked, table, tidy
+from compoundry.llm.tree_matching import Forest, Tree
 from compoundry.llm.url_rules import host_and_path
 from compoundry.session import materialize
 
 TAG = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^>]*+>)|[!?/][^>]*+(?:>|\Z))", re.S
 )
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?")
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 DIGITS = re.compile(r"\d+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,31 +31,40 @@ BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main menu nav ol option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that make up running text, as bare text (the empty name) does.
+FLOW = {"", *"blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th tr".split()}
 #: An element that the start of another one of its kind ends, up to the nearest container.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "menu", "dl", "table", "select", "article", "section", "div", "body"}
-#: Elements, and words in class, id or role, that mark what is not the article, unless it holds the article.
+#: Elements that are not the article, unless they hold it.
 ASIDE_TAGS = set("nav header footer aside form menu button select dialog head search svg canvas object audio video label input".split())
+#: So are elements with a class, id or role made up of these words ...
 ASIDE_WORDS = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: ... and, beside them, of words for places and parts of a page.
+PLACE_WORDS = set(
+    "area bar block body bottom box btn column container content entry form global group holder icons inner item items left links list main outer "
+    "page panel post posts primary right row secondary section site slot sticky the thread top unit wrap wrapper".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Open(NamedTuple):
-    """An open element: its place among the block elements, its innermost mark, and whether it lies in an article."""
+    """An open element: its innermost block node, its innermost mark, and whether it lies in an article."""
 
     tag: str
-    path: int
+    node: int
     mark: int
     article: bool
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, in pieces (mark, text)."""
+    """Text between two block boundaries, in pieces (mark, text), with its node in the tree."""
 
-    path: int
+    node: int
     article: bool
     pieces: list[tuple[int, str]]
 
@@ -67,20 +78,43 @@ class Block(NamedTuple):
                 yield mark, text
 
 
-def parsed(html: str) -> tuple[list[Block], list[int]]:
-    """The blocks of a page in order, and for each mark the one around it.
+class Page(NamedTuple):
+    """A parsed page: its texts, the mark around each mark, and its tree of block elements and texts in page order.
 
     A mark is an element that by its tag or names is not the article; 0 stands for none.
-    Unclosed and stray tags are mended; scripts, styles and comments are left out.
+    A node's label is its tag with its classes, digits aside; that of a text is empty.
     """
+
+    blocks: list[Block]
+    marks: list[int]
+    labels: list[str]
+    parents: list[int]
+
+
+def is_aside(tag: str, names: list[str]) -> bool:
+    """Whether an element with these names is one beside the article."""
+    if tag in ASIDE_TAGS:
+        return True
+    for name in names:
+        words = {w.lower() for w in WORDS.findall(name)}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS:
+            return True
+    return False
+
+
+def parsed(html: str) -> Page:
+    """The tree and texts of a page. Unclosed and stray tags are mended; scripts, styles and comments are left out."""
     stack, opened, marks = [Open("html", 0, 0, False)], Counter(), [0]
+    labels, parents = ["html"], [0]
     blocks, pieces, at = [], [], 0
 
     def end_block() -> None:
         nonlocal pieces
-        if pieces:
-            blocks.append(Block(stack[-1].path, stack[-1].article, pieces))
-            pieces = []
+        if any(not text.isspace() for _, text in pieces):
+            blocks.append(Block(len(labels), stack[-1].article, pieces))
+            labels.append("")
+            parents.append(stack[-1].node)
+        pieces = []
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -94,7 +128,7 @@ def parsed(html: str) -> tuple[list[Block], list[int]]:
             pieces.append((stack[-1].mark, " " if text.isspace() else unescape(text)))
         if not m:
             end_block()
-            return blocks, marks
+            return Page(blocks, marks, labels, parents)
         at = m.end()
         if not m[2]:
             continue
@@ -127,27 +161,25 @@ def parsed(html: str) -> tuple[list[Block], list[int]]:
                     break
             close(depth)
         up = stack[-1]
-        path, mark, article = up.path, up.mark, up.article
-        named = " ".join(a or b or c for a, b, c in NAMED.findall(m[3])) if "=" in m[3] else ""
-        words = {w.lower() for w in WORDS.findall(named)} & ASIDE_WORDS if named else set()
+        node, mark, article = up.node, up.mark, up.article
+        given = {k.lower(): a or b or c for k, a, b, c in reversed(ATTRIBUTE.findall(m[3]))} if "=" in m[3] else {}
+        classes = given.get("class", "").split()
+        names = classes if tag in HEADINGS else [*classes, given.get("id", ""), given.get("role", "")]
         if tag in ("article", "main"):
-            article = article or not words or not mark
-        elif (words | ({tag} & ASIDE_TAGS)) - ({"header"} if article else set()):
+            article = article or not mark or not is_aside("", names)
+        elif is_aside(tag, names) and not (article and tag == "header" and not is_aside("", names)):
             marks.append(mark)
             mark = len(marks) - 1
         if tag in BLOCKS:
             end_block()
-            path = xxhash.xxh64_intdigest(f"{tag} {DIGITS.sub('0', named)}", path)
+            node = len(labels)
+            labels.append(" ".join([tag, *[DIGITS.sub("0", c) for c in classes]]))
+            parents.append(up.node)
         if tag not in VOID and not m[3].endswith("/>"):
-            stack.append(Open(tag, path, mark, article))
+            stack.append(Open(tag, node, mark, article))
             opened[tag] += 1
 
 
-def slot_key(path: int, text: str) -> int:
-    """Names a text at its place in the page, as a signed long."""
-    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), path) - (1 << 63)
-
-
 def holders(slots: list[tuple[int, bool, int]], marks: list[int]) -> set[int]:
     """Marks that stay, from (mark, in an article, length) of a page's varying texts: those around the article.
 
@@ -168,84 +200,136 @@ def holders(slots: list[tuple[int, bool, int]], marks: list[int]) -> set[int]:
     return kept
 
 
-def main_text(html: str | None, template: set[int] | frozenset[int] = frozenset()) -> str:
-    """The page's blocks, one to a line, without texts whose ``slot_key`` is in ``template`` and without marked elements beside or in the article."""
-    blocks, marks = parsed(html or "")
-    varying = [{m: len(t) for m, t in b.slots() if slot_key(b.path, t) not in template} for b in blocks]
-    kept = holders([(m, b.article, n) for b, own in zip(blocks, varying) for m, n in own.items()], marks)
-    lines = ("".join(t if m in own else " " for m, t in b.pieces if m in kept) for b, own in zip(blocks, varying))
+def content(page: Page, template: set[int] | frozenset[int] = frozenset()) -> str:
+    """The page's texts, one to a line, without the nodes ``template`` and without marked elements beside or in the article."""
+    slots = [(m, b.article, len(t)) for b in page.blocks if b.node not in template for m, t in b.slots()]
+    kept = holders(slots, page.marks)
+    lines = ("".join(t for m, t in b.pieces if m in kept) for b in page.blocks if b.node not in template)
     return "\n".join(t for line in lines if (t := " ".join(line.split())))
 
 
-def page_slots(html: str | None) -> list[tuple[int, int | None, int]]:
-    """(path, key, page) for each text of a page, and with a null key for each path.
+def main_text(html: str | None) -> str:
+    """The main text of a page that has no other page to be aligned with."""
+    return content(parsed(html or ""))
 
-    ``page`` tells pages apart by their three longest other texts, digits aside, so copies
-    of one article count as one page even if a date, a counter or an advert differs.
-    """
-    blocks, marks = parsed(html or "")
-    slots = [(b, m, t) for b in blocks for m, t in b.slots()]
-    kept = holders([(m, b.article, len(t)) for b, m, t in slots], marks)
-    longest = sorted({DIGITS.sub("", t) for _, m, t in slots if m in kept}, key=lambda t: (-len(t), t))[:4]
-    name = lambda texts: xxhash.xxh64_intdigest("\n".join(texts[:3]).encode("utf-8", "replace")) - (1 << 63)
-    others = {t: name([x for x in longest if x != t]) for t in longest}
-    page, out = name(longest), set()
-    for b, _, t in slots:
-        path = b.path - (1 << 63)
-        out.add((path, None, page))
-        out.add((path, slot_key(b.path, t), others.get(DIGITS.sub("", t), page)))
-    return list(out)
-
-
-def templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
-    """(host, template) from all ``pages`` (host, html): the keys of texts that pages of a host have in common.
-
-    A text is template if it is at the same place on two or more different pages, and on at
-    least ``share`` of the host's pages that have this place. The rule is the same for every
-    host size. Counts are sums over hashes, so a host with very many pages is no heavier than another.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "html"):
-            found = [page_slots(h) for h in b.column("html").to_pylist()]
-            rows = pa.array([i for i, own in enumerate(found) for _ in own], pa.int64())
-            columns = list(zip(*[s for own in found for s in own])) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([b.column("host").take(rows), *[pa.array(c, pa.int64()) for c in columns]], ["host", "path", "key", "page"])
+def longest_texts(page: Page) -> set[str]:
+    """The four longest texts of a page's article, or of the page if it has none, digits aside."""
+    slots = [(b, m, t) for b in page.blocks for m, t in b.slots()]
+    kept = holders([(m, b.article, len(t)) for b, m, t in slots], page.marks)
+    texts = {(b.article, DIGITS.sub("", t)) for b, m, t in slots if m in kept}
+    inside = any(article for article, _ in texts)
+    return set(sorted((t for article, t in texts if article == inside), key=lambda t: (-len(t), t))[:4])
 
-    slots = pages.mapInArrow(tidy(run), "host string, path long, key long, page long")
-    counts = materialize(slots.groupBy("host", "path", "key").agg(F.count_distinct("page").alias("n")).where("n > 1"), "page-slots")
-    places = counts.where("key is null").select("host", "path", F.col("n").alias("of"))
-    common = counts.where("key is not null").join(places, ["host", "path"], "left").where(F.col("n") >= share * F.coalesce("of", F.lit(1)))
-    return common.groupBy("host").agg(F.sort_array(F.collect_set("key")).alias("template"))
 
+def constant_nodes(page: Page, tree: Tree, same: np.ndarray, seen: np.ndarray) -> set[int]:
+    """The nodes that are template, from how many aligned pages have each node (``seen``) and have it unchanged (``same``).
 
-def extracted(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
+    A whole subtree that stays the same on at least half of the pages that have it is template.
+    But headings, paragraphs and other running text stay if text beside them varies, inside an
+    article or on a page without one: articles share headings too.
+    """
+    constant = (same > 0) & (2 * same >= seen)
+    flow = [label.split(" ")[0] in FLOW for label in page.labels]
+    inside = {b.node for b in page.blocks if b.article}
+    for b in page.blocks:
+        if b.article:
+            i = b.node
+            while (i := page.parents[i]) not in inside and i:
+                inside.add(i)
+    varied = {page.parents[i] for i in range(1, len(flow)) if flow[i] and not constant[i]}
+    out: set[int] = set()
+    for i in range(1, len(flow)):
+        up = page.parents[i]
+        if up in out or constant[i] and not (flow[i] and (flow[up] or up in varied) and (i in inside or not inside)):
+            out.add(i)
+    return out
+
+
+def texts_of(pages: list[str | None], partners: int = 4) -> list[str]:
+    """Main texts of pages of one host: each is aligned with the next ``partners`` pages, in a circle, that aren't copies of it."""
+    forest, known = Forest(), [parsed(html or "") for html in pages]
+    trees = [forest.tree(p.labels, p.parents, {b.node: "\n".join(t for _, t in b.slots()) for b in p.blocks}) for p in known]
+    longest = [longest_texts(p) for p in known]
+    out = []
+    for i, (page, tree) in enumerate(zip(known, trees)):
+        same, seen, left = np.zeros(len(tree.end) + 1, np.int64), np.zeros(len(tree.end) + 1, np.int64), partners
+        for j in [*range(i + 1, len(known)), *range(i)]:
+            if not left:
+                break
+            if 2 * len(longest[i] & longest[j]) > min(len(longest[i]), len(longest[j])) or not longest[i] or not longest[j]:
+                continue
+            left -= 1
+            for a, b in forest.aligned(tree, trees[j]):
+                equal = tree.whole[a] == trees[j].whole[b]
+                seen[a] += 1
+                seen[tree.end[a] if equal else a + 1] -= 1
+                if equal:
+                    same[a] += 1
+                    same[tree.end[a]] -= 1
+        out.append(content(page, constant_nodes(page, tree, same.cumsum(), seen.cumsum())))
+    return out
+
+
+def alike(pages: DataFrame, rows: int = 16, size: int = 8 << 20) -> DataFrame:
+    """``pages`` (host, html and others) with ``cell``: pages of a host and, if enough have it, of one layout.
+
+    A layout is the set of classes of a page's larger elements, digits aside. Hosts and layouts
+    of any size are dealt into cells of about ``rows`` pages or ``size`` characters.
+    """
+    classes = F.regexp_extract_all("html", F.lit(r"(?i)<(?:div|section|table|ul|form)\s[^<>]*?class\s*=\s*[\"']?([^\"'<>]+)"), 1)
+    names = F.array_sort(F.array_distinct(F.transform(classes, lambda c: F.regexp_replace(c, r"\d+", "0"))))
+    placed = pages.withColumn("layout", F.coalesce(F.xxhash64(names), F.lit(0)))
+    counts = materialize(placed.groupBy("host", "layout").agg(F.count("*").alias("n"), F.sum(F.length("html")).alias("chars")), "page-layouts")
+    common = F.when(F.col("n") >= rows, F.col("layout"))
+    groups = counts.groupBy("host", common.alias("group")).agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
+    parts = F.greatest(F.ceil(F.col("n") / rows), F.ceil(F.coalesce("chars", F.lit(0)) / size))
+    large = groups.where(parts > 1).select("host", F.coalesce("group", F.lit(0)).alias("group"), parts.alias("parts"))
+    known = counts.select("host", "layout", F.coalesce(common, F.lit(0)).alias("group")).join(large, ["host", "group"])
+    part = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("parts", F.lit(1)))
+    return placed.join(materialize(known, "page-groups"), ["host", "layout"], "left").withColumn("cell", F.xxhash64("host", "group", part))
+
+
+def extracted(pages: DataFrame, id_col: str, url_col: str, html_col: str, rows: int = 16, size: int = 8 << 20) -> DataFrame:
     """(id, url, text) of every row of ``pages``: the main text, empty if there is none.
 
-    The pages of a host are aligned by the place of each text among the named block elements.
-    Text that stays the same from page to page is template and goes. So do menus, headers,
-    footers, sidebars, notices, adverts, forms and reader comments, known by their elements
-    and names, unless they hold the article. All other text stays, in page order: character
-    references decoded, white space inside a block one space, blocks joined by a line feed.
-    Null and empty pages have empty text; null addresses count as one more host; repeated rows
-    and null ids come back as given; other columns are ignored.
+    The trees of pages of a host are aligned node by node. Subtrees that stay the same from
+    page to page are template and go. So do menus, headers, footers, sidebars, notices,
+    adverts, forms and reader comments, known by their elements and names, unless they hold
+    the article. All other text stays, in page order: character references decoded, white
+    space inside a block one space, blocks joined by a line feed. Null and empty pages have
+    empty text; null addresses count as one more host; repeated rows and null ids come back
+    as given; other columns are ignored.
+
+    Pages are aligned in cells of one host (see ``alike``), so a host of any size is spread over
+    many tasks, and a task holds at most ``4 * rows`` pages or about ``4 * size`` characters at a time.
     """
     src = picked(pages, id=id_col, url=url_col, html=html_col).withColumn("host", F.coalesce(host_and_path(F.col("url"))[0], F.lit("")))
-    known = materialize(templates(src.select("host", "html")), "templates")
-    both = src.join(known, "host", "left").select("id", "url", "html", "template")
+    dealt = alike(src, rows, size).select("id", "url", "html", "cell", F.xxhash64("html", "url").alias("place"))
     kind = src.schema["id"].dataType.simpleString()
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Scalar, pa.Scalar, str | None]]:
+        for b in batches:
+            yield from zip(b.column("cell").to_pylist(), b.column("id"), b.column("url"), (h.as_py() for h in b.column("html")))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, template = None, frozenset()
-        for b in slices(batches, "html"):
-            texts = []
-            for html, own in zip(b.column("html").to_pylist(), b.column("template")):
-                if last is None or not own.equals(last):
-                    last, template = own, frozenset(own.as_py() or ())
-                texts.append(main_text(html, template))
-            yield pa.RecordBatch.from_arrays([b.column("id"), b.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
-
-    return both.mapInArrow(tidy(run), f"id {kind}, url string, text string")
+        def results(own: list[tuple]) -> pa.RecordBatch:
+            ids, urls = (pa.array([r[k].as_py() for r in own], own[0][k].type) for k in (1, 2))
+            return pa.RecordBatch.from_arrays([ids, urls, pa.array(texts_of([r[3] for r in own]), pa.string())], ["id", "url", "text"])
+
+        for _, cell in groupby(whole(batches), key=lambda r: r[0]):
+            own, held = [], 0
+            for r in cell:
+                own.append(r)
+                held += len(r[3] or "")
+                if len(own) >= 4 * rows or held >= 4 * size:
+                    yield results(own)
+                    own, held = [], 0
+            if own:
+                yield results(own)
+
+    ordered = dealt.repartition("cell").sortWithinPartitions("cell", "place", "id")
+    return ordered.select("id", "url", "html", "cell").mapInArrow(tidy(run), f"id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -65,3 +65,35 @@ def test_small_hosts_lose_unmarked_boilerplate(texts, n):
 def test_thousands_of_unclosed_elements(texts):
     deep = "<div>" + "<font><span class=menu>x</span><span>y" * 5000 + "<div>" * 5000 + story(1)
     assert texts([("d.example", deep), ("d.example", f"<p>{story(2)}</p>")]) == ["y" * 5000 + "\n" + story(1), story(2)]
+
+
+@pytest.mark.parametrize(
+    "part, expected",
+    [
+        ('<p>See <a href="/item?id=share">the other page</a> for more</p>', "See the other page for more"),
+        ('<p data-id="notice">A paragraph.</p>', "A paragraph."),
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2 id="search-trees">Search trees</h2>', "Search trees"),
+        ('<section id="comments-on-method"><p>We chose it.</p></section>', "We chose it."),
+        ('<div id="comments"><p>Nice.</p></div>', ""),
+        ('<div class="left-sidebar"><p>Other pages.</p></div>', ""),
+    ],
+)
+def test_only_names_made_of_aside_words_mark_an_element(part, expected):
+    got = main_text(f"<article><p>{story(1)}</p>{part}</article>")
+    assert got == f"{story(1)}\n{expected}".strip()
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>", "{}"])
+def test_headings_that_articles_share_stay(texts, frame):
+    body = "<h2>Introduction</h2><p>{}</p><h2>Results</h2><p>{}</p>"
+    pages = [frame.format(body.format(story(k), story(k, 1))) + "<div><p>Printed with care.</p></div>" for k in range(4)]
+    assert texts([("e.example", p) for p in pages]) == [f"Introduction\n{story(k)}\nResults\n{story(k, 1)}" for k in range(4)]
+
+
+def test_null_pages_repeated_rows_and_an_empty_table(spark):
+    rows = [(1, None, None), (None, "http://f.example/", "<p>One.</p>"), (None, "http://f.example/", "<p>One.</p>"), (2, "", "")]
+    pages = spark.createDataFrame(rows, "id long, url string, html string")
+    got = extracted(pages, "id", "url", "html").collect()
+    assert sorted((r.id or 0, r.text) for r in got) == [(0, "One."), (0, "One."), (1, ""), (2, "")]
+    assert extracted(pages.limit(0), "id", "url", "html").count() == 0
