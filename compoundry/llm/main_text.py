@@ -62,20 +62,20 @@ class Open(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, in pieces (mark, text), with its node in the tree."""
+    """Text between two block boundaries: its node in the tree, its pieces (mark, text), and the text under each mark, white space evened out."""
 
     node: int
     article: bool
     pieces: list[tuple[int, str]]
+    slots: list[tuple[int, str]]
 
-    def slots(self) -> Iterator[tuple[int, str]]:
-        """(mark, text) of the block's text under each mark, white space evened out."""
-        own: dict[int, list[str]] = {}
-        for mark, text in self.pieces:
-            own.setdefault(mark, []).append(text)
-        for mark, texts in own.items():
-            if text := " ".join("".join(texts).split()):
-                yield mark, text
+
+def slots_of(pieces: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """(mark, text) of the text under each mark, white space evened out, unless there is none."""
+    own: dict[int, list[str]] = {}
+    for mark, text in pieces:
+        own.setdefault(mark, []).append(text)
+    return [(mark, text) for mark, texts in own.items() if (text := " ".join("".join(texts).split()))]
 
 
 class Page(NamedTuple):
@@ -110,8 +110,8 @@ def parsed(html: str) -> Page:
 
     def end_block() -> None:
         nonlocal pieces
-        if any(not text.isspace() for _, text in pieces):
-            blocks.append(Block(len(labels), stack[-1].article, pieces))
+        if pieces and (slots := slots_of(pieces)):
+            blocks.append(Block(len(labels), stack[-1].article, pieces, slots))
             labels.append("")
             parents.append(stack[-1].node)
         pieces = []
@@ -202,10 +202,14 @@ def holders(slots: list[tuple[int, bool, int]], marks: list[int]) -> set[int]:
 
 def content(page: Page, template: set[int] | frozenset[int] = frozenset()) -> str:
     """The page's texts, one to a line, without the nodes ``template`` and without marked elements beside or in the article."""
-    slots = [(m, b.article, len(t)) for b in page.blocks if b.node not in template for m, t in b.slots()]
+    slots = [(m, b.article, len(t)) for b in page.blocks if b.node not in template for m, t in b.slots]
     kept = holders(slots, page.marks)
-    lines = ("".join(t for m, t in b.pieces if m in kept) for b in page.blocks if b.node not in template)
-    return "\n".join(t for line in lines if (t := " ".join(line.split())))
+    lines = []
+    for b in page.blocks:
+        if b.node not in template:
+            own = b.slots if len(b.slots) == 1 else slots_of([(0, t) for m, t in b.pieces if m in kept])
+            lines += [t for m, t in own if m in kept]
+    return "\n".join(lines)
 
 
 def main_text(html: str | None) -> str:
@@ -215,7 +219,7 @@ def main_text(html: str | None) -> str:
 
 def longest_texts(page: Page) -> set[str]:
     """The four longest texts of a page's article, or of the page if it has none, digits aside."""
-    slots = [(b, m, t) for b in page.blocks for m, t in b.slots()]
+    slots = [(b, m, t) for b in page.blocks for m, t in b.slots]
     kept = holders([(m, b.article, len(t)) for b, m, t in slots], page.marks)
     texts = {(b.article, DIGITS.sub("", t)) for b, m, t in slots if m in kept}
     inside = any(article for article, _ in texts)
@@ -249,25 +253,24 @@ def constant_nodes(page: Page, tree: Tree, same: np.ndarray, seen: np.ndarray) -
 def texts_of(pages: list[str | None], partners: int = 4) -> list[str]:
     """Main texts of pages of one host: each is aligned with the next ``partners`` pages, in a circle, that aren't copies of it."""
     forest, known = Forest(), [parsed(html or "") for html in pages]
-    trees = [forest.tree(p.labels, p.parents, {b.node: "\n".join(t for _, t in b.slots()) for b in p.blocks}) for p in known]
+    trees = [forest.tree(p.labels, p.parents, {b.node: "\n".join(t for _, t in b.slots) for b in p.blocks}) for p in known]
     longest = [longest_texts(p) for p in known]
     out = []
     for i, (page, tree) in enumerate(zip(known, trees)):
-        same, seen, left = np.zeros(len(tree.end) + 1, np.int64), np.zeros(len(tree.end) + 1, np.int64), partners
+        same, seen, left = [0] * (len(tree.end) + 1), [0] * (len(tree.end) + 1), partners
         for j in [*range(i + 1, len(known)), *range(i)]:
             if not left:
                 break
             if 2 * len(longest[i] & longest[j]) > min(len(longest[i]), len(longest[j])) or not longest[i] or not longest[j]:
                 continue
             left -= 1
-            for a, b in forest.aligned(tree, trees[j]):
-                equal = tree.whole[a] == trees[j].whole[b]
+            for a, b, n in forest.aligned(tree, trees[j]):
                 seen[a] += 1
-                seen[tree.end[a] if equal else a + 1] -= 1
-                if equal:
+                seen[a + n] -= 1
+                if tree.whole[a] == trees[j].whole[b]:
                     same[a] += 1
-                    same[tree.end[a]] -= 1
-        out.append(content(page, constant_nodes(page, tree, same.cumsum(), seen.cumsum())))
+                    same[a + n] -= 1
+        out.append(content(page, constant_nodes(page, tree, np.cumsum(same), np.cumsum(seen))))
     return out
 
 

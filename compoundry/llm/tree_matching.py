@@ -56,6 +56,16 @@ def best_alignment(weight_row, rows: range, columns: range) -> list[tuple[int, i
     return pairs[::-1]
 
 
+def _equal_ends(a: list[int], b: list[int], x: list[int], y: list[int]) -> tuple[list[tuple[int, int]], list[int], list[int]]:
+    """Pairs of equal numbers at the start and end of two lists of nodes, and what is left; some best alignment holds these pairs."""
+    low, high, n = 0, 0, min(len(x), len(y))
+    while low < n and a[x[low]] == b[y[low]]:
+        low += 1
+    while high < n - low and a[x[-1 - high]] == b[y[-1 - high]]:
+        high += 1
+    return [*zip(x[:low], y[:low]), *zip(x[len(x) - high :], y[len(y) - high :])], x[low : len(x) - high], y[low : len(y) - high]
+
+
 class Forest:
     """Trees that can be aligned. Equal shapes and equal subtrees have one number each, so every pair of shapes is weighed once."""
 
@@ -121,26 +131,27 @@ class Forest:
         weights = {x: np.array([self.weight(x, int(y)) for y in kinds], np.int64)[at] for x in set(a)}
         return lambda i, columns: weights[a[i]][columns.start : columns.stop]
 
-    def aligned(self, a: Tree, b: Tree) -> Iterator[tuple[int, int]]:
-        """Aligned nodes of two trees, from the roots down; what lies below two equal subtrees is left out.
+    def aligned(self, a: Tree, b: Tree) -> Iterator[tuple[int, int, int]]:
+        """(i, j, n) for aligned nodes of two trees, from the roots down: n nodes from i on match as many from j on.
 
+        n is more than one if two subtrees are equal, or are elements that hold one text each.
         Of alignments with the same number of nodes, one with more equal subtrees among the children is taken.
         """
         open_ = [(0, 0)]
         while open_:
             i, j = open_.pop()
-            yield i, j
-            if a.whole[i] != b.whole[j]:
-                open_ += self._children(a, b, a.kids[i], b.kids[j])
+            if a.whole[i] == b.whole[j] or a.end[i] - i == 2 and a.shape[i] == b.shape[j]:
+                yield i, j, a.end[i] - i
+            else:
+                yield i, j, 1
+                if a.kids[i] and b.kids[j]:
+                    open_ += self._children(a, b, a.kids[i], b.kids[j])
 
     def _children(self, a: Tree, b: Tree, x: list[int], y: list[int]) -> list[tuple[int, int]]:
-        low, high = 0, 0
-        while low < min(len(x), len(y)) and a.whole[x[low]] == b.whole[y[low]]:
-            low += 1
-        while high < min(len(x), len(y)) - low and a.whole[x[-1 - high]] == b.whole[y[-1 - high]]:
-            high += 1
-        pairs = [*zip(x[:low], y[:low]), *zip(x[len(x) - high :], y[len(y) - high :])]
-        x, y = x[low : len(x) - high], y[low : len(y) - high]
+        pairs, x, y = _equal_ends(a.whole, b.whole, x, y)
+        if x and y and {a.whole[k] for k in x}.isdisjoint([b.whole[k] for k in y]):
+            more, x, y = _equal_ends(a.shape, b.shape, x, y)
+            pairs += more
         if not x or not y:
             return pairs
         names = [self._labels[a.shape[k]] for k in x]

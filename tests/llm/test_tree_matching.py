@@ -39,7 +39,7 @@ def listed(tree: tuple) -> tuple[list[str], list[int]]:
 
 
 def pairs_below(forest: Forest, a, b) -> int:
-    return sum(a.end[i] - i if a.whole[i] == b.whole[j] else 1 for i, j in forest.aligned(a, b))
+    return sum(n for _, _, n in forest.aligned(a, b))
 
 
 @pytest.mark.parametrize("seed", range(200))
