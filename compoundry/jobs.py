@@ -36,25 +36,33 @@ _RUNS: dict[tuple, Cleaning] = {}
 _MAX_RUNS = 4
 
 
-def input_signature(paths: list[str]) -> tuple | None:
-    """(path, size, modification time) of each input file: changes whenever the input changes.
+def input_signature(*tables: DataFrame) -> tuple | None:
+    """The files of each table with their sizes and modification times: changes whenever the input changes.
 
-    None when a file cannot be examined (for example a scheme the filesystem
+    None when the files cannot be examined (for example a scheme the filesystem
     layer does not know); the run is then not shared.
     """
-    from compoundry.sources.listing import filesystem_for
+    from compoundry.sources.listing import file_versions
 
-    out = []
     try:
-        for p in sorted(paths):
-            filesystem, local = filesystem_for(p)
-            info = filesystem.get_file_info(local)
-            if info.mtime_ns is None:
-                return None
-            out.append((p, info.size, info.mtime_ns))
-    except Exception:
+        versions = tuple(file_versions(t.inputFiles()) for t in tables)
+    except (OSError, ValueError):
         return None
-    return tuple(out)
+    return None if None in versions else versions
+
+
+def _shared_run(spark: SparkSession, rows: DataFrame, *tables: DataFrame) -> Cleaning:
+    """The cleaning run over ``rows``, made once per session and state of the ``tables`` they come from."""
+    signature = input_signature(*tables)
+    if signature is None:
+        return Cleaning(rows)
+    key = (spark.sparkContext.applicationId, signature)
+    run = _RUNS.get(key)
+    if run is None:
+        if len(_RUNS) >= _MAX_RUNS:
+            _RUNS.pop(next(iter(_RUNS)))
+        run = _RUNS[key] = Cleaning(rows)
+    return run
 
 
 def cleaning(spark: SparkSession, root: str) -> Cleaning:
@@ -66,16 +74,13 @@ def cleaning(spark: SparkSession, root: str) -> Cleaning:
     modification time) gives a new run.
     """
     raw = compound_rows(spark, root)
-    signature = input_signature(raw.inputFiles())
-    if signature is None:
-        return Cleaning(raw)
-    key = (spark.sparkContext.applicationId, signature)
-    run = _RUNS.get(key)
-    if run is None:
-        if len(_RUNS) >= _MAX_RUNS:
-            _RUNS.pop(next(iter(_RUNS)))
-        run = _RUNS[key] = Cleaning(raw)
-    return run
+    return _shared_run(spark, raw, raw)
+
+
+def cleaned_loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned table over the files that the attempt log has seen finish; shared like ``cleaning``."""
+    raw, log = compound_rows(spark, root), load_log(spark, root)
+    return _shared_run(spark, L.rows_of_done_files(raw, log), raw, log).table
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -357,9 +362,7 @@ def files_pending_load(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned table over files already loaded vs over all landed files."""
-    raw = compound_rows(spark, root)
-    old = Cleaning(L.rows_of_done_files(raw, load_log(spark, root))).table
-    return L.publish_diff(old, cleaned(spark, root))
+    return L.publish_diff(cleaned_loaded_files(spark, root), cleaned(spark, root))
 
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
@@ -376,9 +379,8 @@ def merge_new_batches(spark: SparkSession, root: str) -> DataFrame:
     from compoundry.plans.publish import without_rejects
 
     db, rejects = f"compoundry_merge_{uuid.uuid4().hex[:12]}", L.scratch_dir(spark, "publish-rejects")
-    loaded = Cleaning(L.rows_of_done_files(compound_rows(spark, root), load_log(spark, root))).table
     change_sets.create(spark, db, "compounds", L.scratch_dir(spark, "warehouse"))
-    change_sets.merge(spark, without_rejects(loaded, rejects), db, "compounds")
+    change_sets.merge(spark, without_rejects(cleaned_loaded_files(spark, root), rejects), db, "compounds")
     return change_sets.merge(spark, without_rejects(cleaned(spark, root), rejects), db, "compounds")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compoundry.plans.publish import ConstraintViolation, publish
 from compoundry.schemas import CLEANED_COLUMNS, CLEANED_SCHEMA
 from compoundry.sources.csv_files import MissingInput, land_raw_files, read_csv, write_csv
-from compoundry.sources.listing import file_manifest
+from compoundry.sources.listing import file_manifest, file_versions
 
 AWKWARD = [" lead", "trail ", "\ttab", "a,b", 'say "hi"', "back\\slash", "#hash", "Ωμέγα", "two\nlines", "", None]
 
@@ -66,10 +66,31 @@ def test_manifest_lists_hidden_and_empty_objects(spark):
         os.makedirs(os.path.dirname(os.path.join(root, key)), exist_ok=True)
         with open(os.path.join(root, key), "wb") as fh:
             fh.write(b"x" * size)
-    for folders in (1, 50):
-        got = {r["object_key"]: r["size_bytes"] for r in file_manifest(spark, root, min_folders=folders).collect()}
-        assert got == objects
+    got = {r["object_key"]: r["size_bytes"] for r in file_manifest(spark, root).collect()}
+    assert got == objects
     assert file_manifest(spark, tempfile.mkdtemp(prefix="none-")).count() == 0
+    assert file_manifest(spark, os.path.join(root, "missing")).count() == 0
+
+
+def test_manifest_lists_flat_and_deep_folders(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    keys = {f"flat/{i}.csv" for i in range(300)} | {"/".join("abcdef"[:n]) + "/x.csv" for n in range(1, 7)}
+    for key in keys:
+        os.makedirs(os.path.dirname(os.path.join(root, key)), exist_ok=True)
+        open(os.path.join(root, key), "wb").close()
+    assert sorted(r["object_key"] for r in file_manifest(spark, root).collect()) == sorted(keys)
+
+
+def test_file_versions_change_with_any_file(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    spark.range(10).repartition(3).write.parquet(os.path.join(root, "a b"))
+    files = spark.read.parquet(os.path.join(root, "a b")).inputFiles()
+    before = file_versions(files)
+    assert len(before) == len(files) == 3 and before == file_versions(files[::-1])
+    assert file_versions(files[:1]) == tuple(v for v in before if v[0].endswith(os.path.basename(files[0])))
+    os.utime(before[1][0], ns=(1, 1))
+    assert file_versions(files) != before
+    assert file_versions([*files, files[0] + ".gone"]) is None
 
 
 def test_publish_checks_constraints_then_replaces(spark):
