@@ -29,7 +29,7 @@ BYTE_CLASSES = {
     "symbol": b"#$%&*@+",
     "above": bytes(range(128, 256)),
 }
-FEATURES = [*BYTE_CLASSES, "log_bytes", "word_bytes", "new_words", "new_lines", "line_words", "doubled", "common_word", "marked_end"]
+FEATURES = [*BYTE_CLASSES, "log_bytes", "word_bytes", "new_words", "new_lines", "line_words", "doubled", "common_word"]
 _CLASS_OF = np.array([[b in members for members in BYTE_CLASSES.values()] for b in range(256)], float)
 
 
@@ -41,7 +41,6 @@ def features(text: bytes) -> list[float]:
     words, lines = text.split(), text.split(b"\n")
     n = max(1, len(words))
     counts = Counter(words)
-    ends = np.bincount(np.frombuffer(b"".join([w[-1:] for w in words]), np.uint8), minlength=256)
     return [
         *shares.tolist(),
         float(np.log1p(len(text))),
@@ -51,7 +50,6 @@ def features(text: bytes) -> list[float]:
         float(np.log1p(n / len(lines))),
         sum(map(eq, words, words[1:])) / n,
         max(counts.values(), default=0) / n,
-        float(ends[[33, 35, 36, 37, 38, 42, 124]].sum()) / n,
     ]
 
 
