@@ -7,26 +7,67 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from compoundry.functions.parsing import is_blank, strip_ws
 from compoundry.functions.rounding import rounded_mean
 from compoundry.operators.grouping import join_lookup
 from compoundry.operators.quantiles import exact_quantiles
-from compoundry.plans.data_quality import parsed_lines
+from compoundry.plans.cleaning import parse_raw
+from compoundry.plans.data_quality import distinct_lines, parsed_lines
 from compoundry.schemas import ORDER_COLUMNS, OUTLIER_MEASURES, RAW_MEASURES
 from compoundry.session import materialize
 
 
-def compound_master(raw: DataFrame) -> DataFrame:
+#: A compound with more landed lines than this is not put together by one task.
+LINES_AT_ONCE = 10_000
+
+
+def compound_master(raw: DataFrame, lines_at_once: int = LINES_AT_ONCE) -> DataFrame:
     """One record per compound, its name taken without regard to case and surrounding white space.
 
     Structure and target are the most frequent texts (the smaller text wins a tie), measures
     are exact medians of what was measured; nothing is filled in from other compounds.
+
+    The lines of a compound meet in one place, so each line moves once. Those of the few
+    compounds with more than ``lines_at_once`` are counted by text and value instead.
     """
-    lines = parsed_lines(raw).withColumn("canonical", F.lower(strip_ws("name"))).where("canonical <> ''")
-    texts = {"name": F.col("name"), "smiles": F.when(~is_blank("smiles"), F.col("smiles")), "target": F.col("target")}
+    canonical = F.lower(strip_ws("name")).alias("canonical")
+    named = parse_raw(raw).select(*ORDER_COLUMNS, canonical, "name", "smiles", "target", *RAW_MEASURES).where("canonical <> ''")
+    large = materialize(named.groupBy("canonical").count().where(F.col("count") > lines_at_once).select("canonical"), "large-compounds")
+    few = named.join(F.broadcast(large), "canonical", "left_anti").repartition("canonical")
+    many = distinct_lines(named.join(F.broadcast(large), "canonical", "left_semi"))
+    return _gathered(few.dropDuplicates(["canonical", *ORDER_COLUMNS])).unionByName(_counted(many))
+
+
+def _structure() -> Column:
+    return F.when(~is_blank("smiles"), F.col("smiles"))
+
+
+def _gathered(lines: DataFrame) -> DataFrame:
+    """The records of compounds whose values fit in an array each."""
+
+    def median(values: Column) -> Column:
+        low, high = (F.get(values, F.floor((F.size(values) - k) / 2).cast("int")) for k in (1, 0))
+        return low + (high - low) * 0.5
+
+    records = lines.groupBy("canonical").agg(
+        F.count("*").alias("n_lines"),
+        F.size(F.collect_set("name")).cast("long").alias("n_names"),
+        F.mode(_structure(), True).alias("smiles"),
+        F.mode("target", True).alias("target"),
+        *[F.sort_array(F.collect_list(m)).alias(f"_{m}") for m in RAW_MEASURES],
+    )
+    spread = F.get("_pIC50", F.size("_pIC50") - 1) - F.get("_pIC50", F.lit(0))
+    return records.select(
+        "canonical", "n_lines", "n_names", "smiles", "target", *[median(F.col(f"_{m}")).alias(m.lower()) for m in RAW_MEASURES], spread.alias("pic50_spread")
+    )
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    """The same records for compounds of any size."""
+    texts = {"name": F.col("name"), "smiles": _structure(), "target": F.col("target")}
     cells = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("text")) for k, v in texts.items()])
     counts = lines.select("canonical", F.inline(cells)).where("text is not null").groupBy("canonical", "kind", "text").agg(F.count("*").alias("n"))
     is_name = F.col("kind") == "name"

@@ -38,6 +38,15 @@ def test_one_record_for_all_spellings(spark):
     assert (got["x"]["smiles"], got["x"]["target"], got["x"]["pic50"], got["x"]["pic50_spread"]) == (None, None, None, None)
 
 
+def test_large_compounds_give_the_same_records(spark):
+    rows = [(f, n, n, f"{'cC'[n % 2]}{n % 3}", "C" * (n % 4), str(n * n % 7), f"T{n % 5}") for f in "ab" for n in range(40)]
+    raw = landed(spark, rows)
+    expected = compound_master(raw).orderBy("canonical").collect()
+    assert len(expected) == 3
+    for limit in (0, 26):  # all, or some of them
+        assert compound_master(raw, limit).orderBy("canonical").collect() == expected
+
+
 def test_versions_follow_changes_over_days(spark):
     rows = [
         ("a", 1, 0, "x", "CC", "5", "T"),
