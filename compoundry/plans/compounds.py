@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from compoundry.functions.parsing import is_blank, strip_ws
 from compoundry.functions.rounding import rounded_mean
-from compoundry.operators.grouping import join_lookup
 from compoundry.operators.quantiles import exact_quantiles
 from compoundry.plans.cleaning import parse_raw
-from compoundry.plans.data_quality import distinct_lines, parsed_lines
+from compoundry.plans.data_quality import distinct_lines
 from compoundry.schemas import ORDER_COLUMNS, OUTLIER_MEASURES, RAW_MEASURES
 from compoundry.session import materialize
 
@@ -90,24 +89,28 @@ def compound_history(raw: DataFrame) -> DataFrame:
     """Every compound's measurements as dated versions; a version begins where a later line says something new.
 
     Lines are compared within a name and day; each day's first line is compared with the
-    last one of the day before, so a name that recurs throughout is split by days.
+    last one of the day before, so a name that recurs throughout is split by days. The lines
+    of a name and day meet once; between days only digests of their content and dates move.
     """
     content = ["smiles", "target", *RAW_MEASURES]
-    lines = parsed_lines(raw).where("name is not null")
-    states = lines.groupBy("name", "landed_at").agg(F.max_by(F.struct(*content), F.struct(*ORDER_COLUMNS)).alias("now"))
-    states = states.withColumn("day", F.floor(F.unix_seconds("landed_at") / 86400))
+    lines = parse_raw(raw).withColumn("day", F.floor(F.unix_seconds("landed_at") / 86400)).where("name is not null and day is not null")
+    # Copies of a line are equal, so the last line of an instant is the same with and without them.
+    states = lines.repartition("name", "day").groupBy("name", "day", "landed_at").agg(F.max_by(F.struct(*content), F.struct(*ORDER_COLUMNS)).alias("now"))
+    values = [F.col(f"now.{c}") for c in content]
+    missing = [v.isNull() for v in values]  # hashes pass over nulls
+    states = states.withColumn("digest", F.struct(F.xxhash64(*values, *missing), F.xxhash64(F.lit("second"), *missing, *values)))
     by_day, in_day = Window.partitionBy("name").orderBy("day"), Window.partitionBy("name", "day").orderBy("landed_at")
 
-    ends = states.groupBy("name", "day").agg(F.max_by("now", "landed_at").alias("last"))
+    ends = states.groupBy("name", "day").agg(F.max_by("digest", "landed_at").alias("last"))
     ends = ends.select("name", "day", F.lag("last").over(by_day).alias("day_before"))
-    previous = F.when(F.row_number().over(in_day) == 1, F.col("day_before")).otherwise(F.lag("now").over(in_day))
-    begun = join_lookup(states, ends, ["name", "day"]).withColumn("previous", previous)
-    begun = materialize(begun.where(~F.col("now").eqNullSafe(F.col("previous"))).select("name", "day", "landed_at", "now"), "versions")
+    previous = F.when(F.row_number().over(in_day) == 1, F.col("day_before")).otherwise(F.lag("digest").over(in_day))
+    begun = states.join(ends, ["name", "day"], "left").withColumn("previous", previous)
+    begun = begun.where(~F.col("digest").eqNullSafe(F.col("previous"))).select("name", "day", "landed_at", "now")
 
     days = begun.groupBy("name", "day").agg(F.count("*").alias("n"), F.min("landed_at").alias("first"))
     earlier = F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     days = days.select("name", "day", F.coalesce(earlier, F.lit(0)).alias("earlier"), F.lead("first").over(by_day).alias("next_day"))
-    return join_lookup(begun, days, ["name", "day"]).select(
+    return begun.join(days, ["name", "day"], "left").select(
         "name",
         (F.col("earlier") + F.row_number().over(in_day)).alias("version"),
         F.col("landed_at").alias("valid_from"),

@@ -1,5 +1,6 @@
 """Jobs about single compounds, on small made-up rows with results worked out by hand."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from compoundry.plans.compounds import compound_history, compound_master, lead_frontier, potency_by_protein, shared_structures, unbeaten
 from compoundry.plans.data_quality import plate_control_check
 from compoundry.plans.loading import load_delay_by_day
+from compoundry.session import checkpoint_root
 
 RAW = "src_file string, src_line long, landed_at timestamp, name string, smiles string, pIC50 string, logP string, logS string, MW string, TPSA string, HBA string, HBD string, target string"
 START = datetime(2026, 3, 1, 12)
@@ -62,6 +64,13 @@ def test_versions_follow_changes_over_days(spark):
     assert [tuple(r) for r in got] == [(1, at[0], at[1], 6.0), (2, at[1], at[2], None), (3, at[2], None, 6.0)]
 
 
+def test_history_writes_no_copy_of_the_lines(spark):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert compound_history(landed(spark, [("a", 1, 0, "x", "CC", "5", "T"), ("a", 2, 3, "x", "CC", None, "T")])).count() == 2
+    assert set(os.listdir(folder) if os.path.isdir(folder) else ()) == before
+
+
 def test_unbeaten_points_match_brute_force():
     rng = np.random.default_rng(3)
     for size in (1, 2, 40, 200):
