@@ -170,19 +170,24 @@ def lead_frontier(cleaned: DataFrame) -> DataFrame:
 
 
 def shared_structures(cleaned: DataFrame) -> DataFrame:
-    """Structures registered under two or more compound names (case and surrounding white space aside)."""
+    """Structures registered under two or more compound names (case and surrounding white space aside).
+
+    Structures and names alone tell which ones are shared; only the rows of those are summed up.
+    """
     number = F.regexp_extract("record_id", "([0-9]+)$", 1).cast("long")
+    rows = cleaned.withColumns({"smiles": strip_ws("smiles"), "canonical": F.lower(strip_ws("name"))})
+    names = rows.where("canonical is not null").select("smiles", "canonical").distinct().groupBy("smiles").agg(F.count("*").alias("n_names")).where("n_names >= 2")
     return (
-        cleaned.groupBy(strip_ws("smiles").alias("smiles"))
+        rows.join(names, rows["smiles"].eqNullSafe(names["smiles"])).drop(names["smiles"])
+        .groupBy("smiles", "n_names")
         .agg(
             F.count("*").alias("n_compounds"),
-            F.count_distinct(F.lower(strip_ws("name"))).alias("n_names"),
             F.count_distinct("target").alias("n_targets"),
             F.min(F.struct(number, F.col("record_id"))).getField("record_id").alias("first_record_id"),
             F.min("pic50").alias("min_pic50"),
             F.max("pic50").alias("max_pic50"),
         )
-        .where("n_names >= 2")
+        .select("smiles", "n_compounds", "n_names", "n_targets", "first_record_id", "min_pic50", "max_pic50")
     )
 
 

@@ -121,3 +121,10 @@ def test_load_delay_counts_waiting_files(spark):
     df = spark.createDataFrame(log, "run_id long, object_key string, started_at timestamp, ended_at timestamp, status string")
     got = [tuple(r) for r in load_delay_by_day(raw, df).orderBy("landing_day").collect()]
     assert got == [(date(2026, 3, 1), 2, 2, 1, 55.25, 100.0), (date(2026, 3, 2), 1, 0, 0, None, None)]
+
+
+def test_shared_structures_are_found_without_repeating_rows(spark):
+    rows = [("MOL_0001", "a", "CC", "T", 5.0), ("MOL_0002", " A", " CC", "U", 6.0), ("MOL_0003", "b", "CC ", None, None), ("MOL_0004", "c", "CO", "T", 1.0)]
+    shared = shared_structures(spark.createDataFrame(rows, "record_id string, name string, smiles string, target string, pic50 double"))
+    assert [tuple(r) for r in shared.collect()] == [("CC", 3, 2, 2, "MOL_0001", 5.0, 6.0)]
+    assert "Expand" not in shared._jdf.queryExecution().executedPlan().toString()
