@@ -110,10 +110,18 @@ def rows_of_done_files(raw: DataFrame, log: DataFrame) -> DataFrame:
     return raw.join(done_files(log).withColumnRenamed("object_key", "src_file"), "src_file", "left_semi")
 
 
+#: Lines of a file that one task lands; a longer file is shared by several.
+LINES_PER_PART = 1_000_000
+
+
 def pending_rows(raw: DataFrame, log: DataFrame) -> DataFrame:
-    """Rows of files with no successful attempt, each line once, fields as landed text."""
+    """Rows of files with no successful attempt, each line once, fields as landed text.
+
+    The lines of a file lie together, so that landing writes it as one part, not one for each task.
+    """
     pend = raw.join(done_files(log).withColumnRenamed("object_key", "src_file"), "src_file", "left_anti")
-    return pend.dropDuplicates(list(ORDER_COLUMNS)).select(*ORDER_COLUMNS, *CSV_COLUMNS)
+    parts = pend.withColumn("_part", F.floor(F.col("src_line") / LINES_PER_PART)).repartition("src_file", "_part")
+    return parts.dropDuplicates([*ORDER_COLUMNS, "_part"]).select(*ORDER_COLUMNS, *CSV_COLUMNS)
 
 
 def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
