@@ -5,6 +5,14 @@ from pathlib import Path
 
 from compoundry.plans.loading import LOG_SCHEMA, incremental_load
 from compoundry.schemas import CSV_COLUMNS
+from compoundry.sources.csv_files import read_csv, write_csv
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "concat('line\n', id) AS text")
+    write_csv(rows, str(tmp_path / "csv"), rows_per_file=30)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert sorted(read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == sorted(rows.collect())
 
 
 def test_a_landed_file_is_written_as_one_part(spark, tmp_path):
