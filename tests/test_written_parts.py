@@ -6,7 +6,8 @@ from pathlib import Path
 from compoundry import session
 from compoundry.plans.cleaning import Cleaning
 from compoundry.plans.loading import LOG_SCHEMA, incremental_load
-from compoundry.schemas import CSV_COLUMNS
+from compoundry.plans.publish import broken_rules
+from compoundry.schemas import CLEANED_SCHEMA, CSV_COLUMNS
 from compoundry.sources.csv_files import read_csv, write_csv
 
 
@@ -38,3 +39,15 @@ def test_input_that_small_parts_split_well_enough_is_not_shuffled_before_parsing
     lines.write.parquet(str(tmp_path / "rows"))
     monkeypatch.setattr(session, "SPLIT_BYTES", 1 << 20)
     assert "Exchange" not in _plan(Cleaning(spark.read.parquet(str(tmp_path / "rows"))).parsed)
+
+
+def test_looking_for_repeated_record_ids_does_not_shuffle_the_rows(spark):
+    values = {"record_id": "concat('MOL_', id)", "name": "string(id)", "smiles": "'C'"}
+    rows = spark.range(5000).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in CLEANED_SCHEMA.fields])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        marked = broken_rules(rows)
+        assert "SortMergeJoin" not in _plan(marked)
+        assert marked.where("size(broken_rules) = 0").count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
